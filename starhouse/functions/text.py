@@ -13,6 +13,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import BooleanType, StringType
 
 # White space stripped at both ends of text: ASCII space, tab, line feed,
 # vertical tab, form feed, carriage return, plus any Unicode space separator.
@@ -34,13 +35,13 @@ def blank_to_null(c: str | Column) -> Column:
     return F.when(t == "", F.lit(None).cast("string")).otherwise(t)
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def nfc(s: pd.Series) -> pd.Series:
     """Unicode NFC normal form; nulls stay null."""
     return s.map(lambda v: unicodedata.normalize("NFC", v) if isinstance(v, str) else v)
 
 
-@pandas_udf("boolean")
+@pandas_udf(BooleanType())
 def is_nfc(s: pd.Series) -> pd.Series:
     """True when the text is already in NFC form; null for null."""
     return s.map(lambda v: unicodedata.is_normalized("NFC", v) if isinstance(v, str) else None)

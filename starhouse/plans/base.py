@@ -37,10 +37,47 @@ def lines_with_header(src: Source, header_cols: list[str], how: str = "inner") -
     return distinct_lines(src).join(src["order_headers"].select(*cols), "order_id", how)
 
 
-def order_totals(src: Source) -> DataFrame:
-    """One row per order_id found on lines: line_count, units, net_amount."""
+def order_rollup(src: Source) -> DataFrame:
+    """One row per order_id on lines; stays partitioned by order_id."""
     return distinct_lines(src).groupBy("order_id").agg(
         F.count(F.lit(1)).alias("line_count"),
         F.sum("quantity").cast("bigint").alias("units"),
         F.sum("net_amount").alias("net_amount"),
     )
+
+
+def orders_with_header(src: Source, header_cols: list[str], how: str = "inner") -> DataFrame:
+    """Order rollups joined 1:1 to the listed header columns."""
+    headers = src["order_headers"].select("order_id", *header_cols)
+    return order_rollup(src).join(headers, "order_id", how)
+
+
+def month_grid(keys: DataFrame, first: str, last: str) -> DataFrame:
+    """Every key row repeated for each month from ``first`` to ``last`` (yyyy-MM-dd).
+
+    A generator over a fixed calendar range, not a join: it adds columns
+    ``year`` and ``month`` and multiplies rows by the number of months only.
+    """
+    months = F.sequence(F.lit(first).cast("date"), F.lit(last).cast("date"), F.expr("interval 1 month"))
+    return (
+        keys.withColumn("_m", F.explode(months))
+        .withColumn("year", F.year("_m"))
+        .withColumn("month", F.month("_m"))
+        .drop("_m")
+    )
+
+
+def product_names(src: Source) -> DataFrame:
+    """product_id with its brand and category names; 'Unknown' where missing."""
+    brands = src["brands"].select("brand_id", "brand_name")
+    categories = src["categories"].select("category_id", "category_name")
+    return (
+        src["products"].select("product_id", "brand_id", "category_id")
+        .join(brands, "brand_id", "left")
+        .join(categories, "category_id", "left")
+        .select(
+            "product_id",
+            F.coalesce("brand_name", F.lit("Unknown")).alias("brand_name"),
+            F.coalesce("category_name", F.lit("Unknown")).alias("category_name"),
+        )
+    )

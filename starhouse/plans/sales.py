@@ -12,25 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starhouse.functions.amounts import TOTAL, ratio, total
-from starhouse.plans.base import distinct_lines
+from starhouse.plans.base import distinct_lines, month_grid, order_rollup, orders_with_header, product_names
 from starhouse.sources.catalog import Source
 
 
-def _order_rollup(src: Source) -> DataFrame:
-    """One row per order_id on lines; stays partitioned by order_id."""
-    return distinct_lines(src).groupBy("order_id").agg(
-        F.count(F.lit(1)).alias("line_count"),
-        F.sum("quantity").cast("bigint").alias("units"),
-        F.sum("net_amount").alias("net_amount"),
-    )
-
-
 def store_year_revenue(src: Source, keep_orphans: bool = True) -> DataFrame:
     """Lines, orders, net revenue and average order value per store and order year."""
     headers = src["order_headers"].select(
         "order_id", "store_id", F.year("order_date").alias("order_year")
     )
-    orders = _order_rollup(src).join(headers, "order_id", "left" if keep_orphans else "inner")
+    orders = order_rollup(src).join(headers, "order_id", "left" if keep_orphans else "inner")
     by_group = orders.groupBy("store_id", "order_year").agg(
         F.sum("line_count").cast("bigint").alias("line_count"),
         F.count(F.lit(1)).alias("order_count"),
@@ -74,27 +65,6 @@ GROUP BY x.store_id, x.order_year, s.store_name
 """
 
 
-def _orders_with_header(src: Source, header_cols: list[str], how: str = "inner") -> DataFrame:
-    """Order rollups joined 1:1 to the listed header columns."""
-    headers = src["order_headers"].select("order_id", *header_cols)
-    return _order_rollup(src).join(headers, "order_id", how)
-
-
-def _month_grid(keys: DataFrame, first: str, last: str) -> DataFrame:
-    """Every key row repeated for each month from ``first`` to ``last`` (yyyy-MM-dd).
-
-    A generator over a fixed calendar range, not a join: it adds columns
-    ``year`` and ``month`` and multiplies rows by the number of months only.
-    """
-    months = F.sequence(F.lit(first).cast("date"), F.lit(last).cast("date"), F.expr("interval 1 month"))
-    return (
-        keys.withColumn("_m", F.explode(months))
-        .withColumn("year", F.year("_m"))
-        .withColumn("month", F.month("_m"))
-        .drop("_m")
-    )
-
-
 def revenue_by_ship_month(spark: SparkSession, location: str) -> DataFrame:
     """Net revenue by month of shipment: the ship-date relationship instead of the order date.
 
@@ -102,7 +72,7 @@ def revenue_by_ship_month(spark: SparkSession, location: str) -> DataFrame:
     one row with null year and month, so all rows add up to the total revenue.
     """
     src = Source(spark, location)
-    orders = _orders_with_header(src, ["shipped_date"], how="left")
+    orders = orders_with_header(src, ["shipped_date"], how="left")
     return orders.groupBy(
         F.year("shipped_date").alias("ship_year"), F.month("shipped_date").alias("ship_month")
     ).agg(
@@ -131,7 +101,7 @@ def revenue_by_customer_vs_store_state(spark: SparkSession, location: str) -> Da
     from starhouse.functions.text import trim_space
 
     src = Source(spark, location)
-    orders = _orders_with_header(src, ["customer_id", "store_id"])
+    orders = orders_with_header(src, ["customer_id", "store_id"])
     by_customer = orders.groupBy("customer_id").agg(F.sum("net_amount").alias("rev"))
     shoppers = src["shoppers"].select("customer_id", trim_space("state").alias("state"))
     customer_side = (
@@ -175,7 +145,7 @@ def store_month_sales_and_stock(spark: SparkSession, location: str) -> DataFrame
     small results are joined, so neither fact's rows multiply the other's.
     """
     src = Source(spark, location)
-    orders = _orders_with_header(src, ["store_id", "order_date"])
+    orders = orders_with_header(src, ["store_id", "order_date"])
     sales_side = orders.groupBy(
         "store_id", F.year("order_date").alias("year"), F.month("order_date").alias("month")
     ).agg(total("net_amount").alias("net_revenue"), F.sum("units").cast("bigint").alias("units_sold"))
@@ -223,7 +193,7 @@ def rejected_revenue_beside_net(spark: SparkSession, location: str) -> DataFrame
     narrow one measure without touching the others.
     """
     src = Source(spark, location)
-    orders = _orders_with_header(src, ["store_id", "order_date", "order_status"])
+    orders = orders_with_header(src, ["store_id", "order_date", "order_status"])
     out = orders.groupBy("store_id", F.year("order_date").alias("order_year")).agg(
         total("net_amount").alias("net_revenue"),
         total(F.when(F.col("order_status") == 4, F.col("net_amount"))).alias("completed_revenue"),
@@ -246,22 +216,6 @@ SELECT *, CAST(rejected_revenue AS DOUBLE) / nullif(CAST(net_revenue AS DOUBLE),
 """
 
 
-def _product_names(src: Source) -> DataFrame:
-    """product_id with its brand and category names; 'Unknown' where missing."""
-    brands = src["brands"].select("brand_id", "brand_name")
-    categories = src["categories"].select("category_id", "category_name")
-    return (
-        src["products"].select("product_id", "brand_id", "category_id")
-        .join(brands, "brand_id", "left")
-        .join(categories, "category_id", "left")
-        .select(
-            "product_id",
-            F.coalesce("brand_name", F.lit("Unknown")).alias("brand_name"),
-            F.coalesce("category_name", F.lit("Unknown")).alias("category_name"),
-        )
-    )
-
-
 def brand_share_within_category(spark: SparkSession, location: str) -> DataFrame:
     """Each brand's share of net revenue within its product category.
 
@@ -272,7 +226,7 @@ def brand_share_within_category(spark: SparkSession, location: str) -> DataFrame
 
     src = Source(spark, location)
     by_product = distinct_lines(src).groupBy("product_id").agg(F.sum("net_amount").alias("rev"))
-    named = by_product.join(_product_names(src), "product_id", "left").select(
+    named = by_product.join(product_names(src), "product_id", "left").select(
         F.coalesce("category_name", F.lit("Unknown")).alias("category_name"),
         F.coalesce("brand_name", F.lit("Unknown")).alias("brand_name"),
         "rev",
@@ -301,7 +255,7 @@ FROM g
 
 
 def _store_month_revenue(src: Source) -> DataFrame:
-    orders = _orders_with_header(src, ["store_id", "order_date"])
+    orders = orders_with_header(src, ["store_id", "order_date"])
     return orders.groupBy(
         "store_id", F.year("order_date").alias("year"), F.month("order_date").alias("month")
     ).agg(F.sum("net_amount").alias("month_revenue"))
@@ -316,7 +270,7 @@ def revenue_year_to_date(spark: SparkSession, location: str) -> DataFrame:
     from pyspark.sql import Window
 
     src = Source(spark, location)
-    grid = _month_grid(src["stores"].select("store_id"), "2017-01-01", "2024-12-01")
+    grid = month_grid(src["stores"].select("store_id"), "2017-01-01", "2024-12-01")
     monthly = grid.join(_store_month_revenue(src), ["store_id", "year", "month"], "left")
     ytd = (
         Window.partitionBy("store_id", "year")
@@ -358,7 +312,7 @@ def revenue_year_over_year(spark: SparkSession, location: str) -> DataFrame:
     monthly = _store_month_revenue(src).groupBy("year", "month").agg(
         F.sum("month_revenue").alias("revenue")
     )
-    grid = _month_grid(src.spark.range(1).select(), "2017-01-01", "2024-12-01")
+    grid = month_grid(src.spark.range(1).select(), "2017-01-01", "2024-12-01")
     series = grid.join(monthly, ["year", "month"], "left")
     in_time = Window.orderBy("year", "month")
     prior = F.lag("revenue", 12).over(in_time)
@@ -399,7 +353,7 @@ def daily_revenue_moving_average(spark: SparkSession, location: str) -> DataFram
     from pyspark.sql import Window
 
     src = Source(spark, location)
-    orders = _orders_with_header(src, ["store_id", "order_date"])
+    orders = orders_with_header(src, ["store_id", "order_date"])
     daily = orders.groupBy("store_id", F.col("order_date").alias("date")).agg(
         F.sum("net_amount").alias("rev")
     )
@@ -451,7 +405,7 @@ def discount_effect_by_category(spark: SparkSession, location: str) -> DataFrame
         F.sum(gross_amount()).alias("gross"),
         F.sum("net_amount").alias("net"),
     )
-    named = by_product.join(_product_names(src).select("product_id", "category_name"), "product_id", "left")
+    named = by_product.join(product_names(src).select("product_id", "category_name"), "product_id", "left")
     out = named.groupBy(
         F.coalesce("category_name", F.lit("Unknown")).alias("category_name"), "order_year"
     ).agg(
@@ -527,7 +481,7 @@ def order_backlog_month_end(spark: SparkSession, location: str) -> DataFrame:
         src["order_headers"]
         .where(F.col("order_status").isin(1, 2, 4))
         .select("order_id", "store_id", "order_date", "shipped_date")
-        .join(_order_rollup(src).select("order_id", "net_amount"), "order_id", "left")
+        .join(order_rollup(src).select("order_id", "net_amount"), "order_id", "left")
         .withColumn("value", F.coalesce("net_amount", F.lit(0)))
         .withColumn("open_m", month_index("order_date"))
         .withColumn("close_m", month_index("shipped_date"))
@@ -545,7 +499,7 @@ def order_backlog_month_end(spark: SparkSession, location: str) -> DataFrame:
     per_month = events.groupBy("store_id", F.col("e.m").alias("m")).agg(
         F.sum("e.n").alias("dn"), F.sum("e.v").alias("dv")
     )
-    grid = _month_grid(per_month.select("store_id").distinct(), first, last).withColumn(
+    grid = month_grid(per_month.select("store_id").distinct(), first, last).withColumn(
         "m", F.col("year") * 12 + F.col("month") - 1
     )
     running = Window.partitionBy("store_id").orderBy("m").rowsBetween(Window.unboundedPreceding, 0)
