@@ -14,13 +14,28 @@ from pyspark.sql import functions as F
 from starhouse.sources.workspace import shared_root
 
 
-def top_n(df: DataFrame, n: int, order: list[Column], within: list[str] = (), rank_col: str = "rank") -> DataFrame:
+def top_n(
+    df: DataFrame,
+    n: int,
+    order: list[Column],
+    within: list[str] = (),
+    rank_col: str = "rank",
+    salt: str | None = None,
+    buckets: int = 64,
+) -> DataFrame:
     """The first ``n`` rows by ``order`` (overall, or per ``within`` group), with their rank.
 
     Ties must be broken inside ``order`` (end it with a unique key); ranks are
-    then 1..n without gaps.
+    then 1..n without gaps. With ``salt`` (a column naming the row), a group
+    is first cut into ``buckets`` hash buckets and each keeps its own first
+    ``n``; the final ranking sees at most ``n × buckets`` rows per group, so
+    one very large group is ranked by many tasks.
     """
     if within:
+        if salt is not None:
+            bucket = F.pmod(F.xxhash64(F.col(salt)), F.lit(buckets))
+            local = Window.partitionBy(*within, bucket).orderBy(*order)
+            df = df.withColumn("_local", F.row_number().over(local)).where(F.col("_local") <= n).drop("_local")
         w = Window.partitionBy(*within).orderBy(*order)
         return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= n)
     # A distributed top-k: each partition keeps its first n, then one merge.

@@ -101,7 +101,9 @@ def top_products_per_store(spark: SparkSession, location: str) -> DataFrame:
     by_product = lines.groupBy("store_id", "product_id").agg(
         total("net_amount").alias("net_revenue"), F.sum("quantity").cast("bigint").alias("units")
     )
-    best = top_n(by_product, 5, [F.desc("net_revenue"), F.asc("product_id")], within=["store_id"])
+    best = top_n(
+        by_product, 5, [F.desc("net_revenue"), F.asc("product_id")], within=["store_id"], salt="product_id"
+    )
     names = src["products"].select("product_id", trim_space("product_name").alias("product_name"))
     return best.join(names, "product_id", "left").select(
         "store_id", F.col("rank").cast("int").alias("rank"), "product_id", "product_name", "net_revenue", "units"

@@ -8,6 +8,7 @@ drift, so a changed extract never flows silently into the warehouse.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -70,6 +71,12 @@ class SchemaDriftError(ValueError):
     """A stored table does not match its declared schema."""
 
 
+def declared_columns(table: str) -> list[tuple[str, str]]:
+    """(name, type) pairs of a declared schema, parsed without a Spark session."""
+    parts = re.split(r",\s*(?![^()]*\))", DECLARED_SCHEMAS[table])
+    return [tuple(p.strip().split(" ", 1)) for p in parts]
+
+
 def declared_schema(table: str) -> StructType:
     return StructType.fromDDL(DECLARED_SCHEMAS[table])
 
