@@ -419,3 +419,133 @@ FROM c LEFT JOIN stores st ON c.store_id = st.store_id
 LEFT JOIN products p ON c.product_id = p.product_id
 LEFT JOIN staff_members sm ON c.staff_id = sm.staff_id
 """
+
+
+# Full load -----------------------------------------------------------------
+
+DIMENSIONS = ("dim_store", "dim_staff", "dim_product", "dim_customer")
+CALENDARS = tuple(f"cal_{r}" for r in DATE_ROLES)
+FACTS = ("fact_sales", "fact_order", "fact_stock")
+WAREHOUSE_TABLES = DIMENSIONS + CALENDARS + FACTS
+
+
+def star_schema(src: Source) -> dict[str, tuple[DataFrame, tuple[str, ...]]]:
+    """Every warehouse table as (DataFrame, partition columns), dimensions and calendars first."""
+    staff = with_unknown_member(staff_dimension(src), {"staff_id": UNKNOWN_KEY, "full_name": "Unknown"})
+    headers = src["order_headers"]
+    tables: dict[str, tuple[DataFrame, tuple[str, ...]]] = {
+        "dim_store": (store_dimension(src), ()),
+        "dim_staff": (staff, ()),
+        "dim_product": (product_dimension(src), ()),
+        "dim_customer": (customer_dimension(src), ()),
+    }
+    for role in DATE_ROLES:
+        tables[f"cal_{role}"] = (build_calendar(headers.select(role), role, role), ())
+    tables["fact_sales"] = (sales_fact(src), ("order_year",))
+    tables["fact_order"] = (order_fact(src), ("order_year",))
+    tables["fact_stock"] = (stock_fact(src).withColumn("count_year", F.year("counted_at")), ("count_year",))
+    return tables
+
+
+def load_star_schema(src: Source, root: str) -> dict[str, str]:
+    """Check the source schemas, then publish every table under ``root``; returns table -> folder.
+
+    Dimensions and calendars are committed before any fact, so a reader never
+    sees a fact whose keys point at missing members. Each table is committed
+    on its own after its write succeeds; rerunning writes and commits new
+    versions, and readers always take the newest committed one.
+    """
+    from starhouse.plans.profiling import require_source_schemas
+
+    require_source_schemas(src.spark, src.location)
+    return {
+        name: publish(df, root, name, partition_by=parts) for name, (df, parts) in star_schema(src).items()
+    }
+
+
+def published_row_counts(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
+    """table_name and row_count of each published table, counted by re-reading it."""
+    frames = [
+        spark.read.parquet(path).agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(name).alias("table_name"), "row_count"
+        )
+        for name, path in paths.items()
+    ]
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
+def load_warehouse(spark: SparkSession, location: str) -> DataFrame:
+    """Full, repeatable load of the star schema; returns the row count of each published table."""
+    root = run_folder(spark, "warehouse")
+    return published_row_counts(spark, load_star_schema(Source(spark, location), root))
+
+
+LOAD_WAREHOUSE_SQL = """
+SELECT 'dim_store' AS table_name, CAST(count(*) + 1 AS BIGINT) AS row_count FROM stores
+UNION ALL SELECT 'dim_staff', count(*) + 1 FROM staff_members
+UNION ALL SELECT 'dim_product', count(*) + 1 FROM products
+UNION ALL SELECT 'dim_customer', count(*) + 1 FROM shoppers
+UNION ALL SELECT 'cal_order_date', CAST(make_date(CAST(year(max(order_date)) AS INT), 12, 31)
+        - make_date(CAST(year(min(order_date)) AS INT), 1, 1) + 2 AS BIGINT) FROM order_headers
+UNION ALL SELECT 'cal_required_date', CAST(make_date(CAST(year(max(required_date)) AS INT), 12, 31)
+        - make_date(CAST(year(min(required_date)) AS INT), 1, 1) + 2 AS BIGINT) FROM order_headers
+UNION ALL SELECT 'cal_shipped_date', CAST(make_date(CAST(year(max(shipped_date)) AS INT), 12, 31)
+        - make_date(CAST(year(min(shipped_date)) AS INT), 1, 1) + 2 AS BIGINT) FROM order_headers
+UNION ALL SELECT 'fact_sales', count(*) FROM (SELECT DISTINCT order_id, item_id FROM order_lines)
+UNION ALL SELECT 'fact_order', count(*) FROM order_headers
+UNION ALL SELECT 'fact_stock', count(DISTINCT count_id) FROM stock_counts
+"""
+
+
+def revenue_from_published_warehouse(spark: SparkSession, location: str) -> DataFrame:
+    """The flagship answered from published analytical tables alone.
+
+    The warehouse is loaded first; the model then reads only the published
+    tables, choosing columns and filtering order years 2017-2024 as it loads,
+    which prunes whole order-year partitions of the sales fact.
+    """
+    from starhouse.plans.model import load_model
+
+    root = run_folder(spark, "warehouse")
+    load_star_schema(Source(spark, location), root)
+    model = load_model(spark, root, {
+        "fact_sales": (["order_id", "store_key", "order_year", "net_amount"],
+                       F.col("order_year").between(2017, 2024) & (F.col("store_key") != UNKNOWN_KEY)),
+        "dim_store": (["store_key", "store_name"], None),
+    })
+    sales = model["fact_sales"]
+    per_order = sales.groupBy("store_key", "order_year", "order_id").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("net_amount").alias("net")
+    )
+    out = per_order.groupBy("store_key", "order_year").agg(
+        F.sum("lines").cast("bigint").alias("line_count"),
+        F.count(F.lit(1)).alias("order_count"),
+        F.sum("net").cast(TOTAL).alias("net_revenue"),
+    )
+    return out.join(model["dim_store"], "store_key", "left").select(
+        F.col("store_key").alias("store_id"),
+        F.col("order_year").cast("int").alias("order_year"),
+        "store_name",
+        "line_count",
+        "order_count",
+        "net_revenue",
+        F.try_divide(F.col("net_revenue").cast("double"), F.col("order_count").cast("double")).alias("avg_order_value"),
+    )
+
+
+REVENUE_FROM_PUBLISHED_WAREHOUSE_SQL = """
+WITH l AS (SELECT DISTINCT * FROM order_lines),
+x AS (SELECT h.store_id, year(h.order_date) AS order_year, l.order_id,
+             l.quantity * l.list_price * (1 - coalesce(l.discount, 0)) AS net
+      FROM l JOIN order_headers h ON l.order_id = h.order_id JOIN stores s ON h.store_id = s.store_id
+      WHERE year(h.order_date) BETWEEN 2017 AND 2024)
+SELECT x.store_id, CAST(x.order_year AS INT) AS order_year, s.store_name,
+       CAST(count(*) AS BIGINT) AS line_count, CAST(count(DISTINCT x.order_id) AS BIGINT) AS order_count,
+       CAST(sum(x.net) AS DECIMAL(38,4)) AS net_revenue,
+       CAST(sum(x.net) AS DOUBLE) / count(DISTINCT x.order_id) AS avg_order_value
+FROM x JOIN stores s ON x.store_id = s.store_id
+GROUP BY 1, 2, 3
+"""
