@@ -40,13 +40,17 @@ def upsert_latest(
     values: list[str],
     is_delete: Column,
     applied_seq: str = "last_change_seq",
+    tombstones: bool = False,
 ) -> DataFrame:
     """Apply the newest change per key to ``current``; late or repeated changes never win.
 
     ``current`` carries ``applied_seq`` (null where no change was applied).
     A change applies when its sequence number is above the applied one: a
     delete removes the row, anything else sets ``values`` (nulls included).
-    Rows without changes are kept unchanged.
+    Rows without changes are kept unchanged. With ``tombstones`` the table
+    keeps deleted keys as rows flagged ``deleted`` (``current`` must carry that
+    column), so a late, older change arriving in a later batch cannot bring a
+    deleted row back.
     """
     latest = latest_change(changes.withColumn("_del", is_delete), key, seq, values + ["_del"])
     cur = current.withColumn("_here", F.lit(True))
@@ -55,15 +59,17 @@ def upsert_latest(
         F.col(f"c.{applied_seq}").isNull() | (F.col(f"n.{seq}") > F.col(f"c.{applied_seq}"))
     )
     keep_current = F.col("c._here") & ~newer
-    take_change = newer & ~F.col("n._del")
-    other = [c for c in current.columns if c not in values and c not in (key, applied_seq)]
-    out = both.where(keep_current | take_change).select(
+    take_change = newer if tombstones else newer & ~F.col("n._del")
+    other = [c for c in current.columns if c not in values and c not in (key, applied_seq, "deleted")]
+    cols = [
         F.col(key),
         *[F.when(take_change, F.col(f"n.{c}")).otherwise(F.col(f"c.{c}")).alias(c) for c in values],
         *[F.col(f"c.{c}").alias(c) for c in other],
         F.when(take_change, F.col(f"n.{seq}")).otherwise(F.col(f"c.{applied_seq}")).alias(applied_seq),
-    )
-    return out
+    ]
+    if tombstones:
+        cols.append(F.when(take_change, F.col("n._del")).otherwise(F.col("c.deleted")).alias("deleted"))
+    return both.where(keep_current | take_change).select(*cols)
 
 
 def version_history(

@@ -65,3 +65,16 @@ def latest_path(spark: SparkSession, root: str, table: str) -> str:
 def read_published(spark: SparkSession, root: str, table: str) -> DataFrame:
     """The newest committed version of a published table."""
     return spark.read.parquet(latest_path(spark, root, table))
+
+
+def has_table(spark: SparkSession, root: str, table: str) -> bool:
+    """Whether ``table`` has a committed version under ``root``."""
+    try:
+        latest_path(spark, root, table)
+    except FileNotFoundError:
+        return False
+    except Exception as err:  # the commit log folder does not exist yet
+        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+            return False
+        raise
+    return True
