@@ -49,25 +49,52 @@ def as_text(c: Column, dtype) -> Column:
     return c.cast("string")
 
 
-def profile_columns(tables: dict[str, DataFrame], exact: bool = True, rsd: float = 0.01) -> DataFrame:
+# HyperLogLog sketch size: 2^14 buckets, about 0.8% relative standard error.
+SKETCH_LG_K = 14
+
+
+def approx_distinct(c: Column, data_type, lg_k: int = SKETCH_LG_K) -> Column:
+    """Estimated distinct non-null values, from a mergeable HyperLogLog sketch.
+
+    The sketch takes ints, longs and text; other types are counted through a
+    lossless conversion (small integers widened, the rest written as text).
+    Small columns stay in the sketch's exact list mode.
+    """
+    name = data_type.simpleString()
+    if name in ("smallint", "tinyint"):
+        c = c.cast("int")
+    elif name not in ("int", "bigint", "string"):
+        c = c.cast("string")
+    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_k)), F.lit(0))
+
+
+def profile_columns(tables: dict[str, DataFrame], exact: bool = True) -> DataFrame:
     """One row per column: table_name, column_name, position, data_type, row_count,
     null_count, distinct_count, min_value, max_value.
 
-    ``exact=False`` estimates distinct counts with HyperLogLog++ at relative
-    standard deviation ``rsd`` instead of counting them exactly.
+    ``exact=False`` estimates distinct counts with a HyperLogLog sketch instead
+    of counting them exactly, and leaves the extremes out (null), so each
+    table costs one cheap pass with no shuffle of values.
     """
     frames = []
     for table, df in tables.items():
         aggs = [F.count(F.lit(1)).alias("_rows")]
         for i, f in enumerate(df.schema.fields):
             c = F.col(f"`{f.name}`")
-            distinct = F.count_distinct(c) if exact else F.approx_count_distinct(c, rsd)
-            aggs += [
-                F.count(c).alias(f"_n{i}"),
-                distinct.alias(f"_d{i}"),
-                as_text(F.min(c), f.dataType).alias(f"_lo{i}"),
-                as_text(F.max(c), f.dataType).alias(f"_hi{i}"),
-            ]
+            if exact:
+                aggs += [
+                    F.count(c).alias(f"_n{i}"),
+                    F.count_distinct(c).alias(f"_d{i}"),
+                    as_text(F.min(c), f.dataType).alias(f"_lo{i}"),
+                    as_text(F.max(c), f.dataType).alias(f"_hi{i}"),
+                ]
+            else:
+                aggs += [
+                    F.count(c).alias(f"_n{i}"),
+                    approx_distinct(c, f.dataType).alias(f"_d{i}"),
+                    F.lit(None).cast("string").alias(f"_lo{i}"),
+                    F.lit(None).cast("string").alias(f"_hi{i}"),
+                ]
         rows = [
             F.struct(
                 F.lit(table).alias("table_name"),

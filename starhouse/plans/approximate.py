@@ -1,6 +1,6 @@
 """Cheap estimates for large data: sketch-based distinct counts and percentiles.
 
-Distinct counts use HyperLogLog++ (``approx_count_distinct``) and percentiles
+Distinct counts use HyperLogLog sketches (``hll_sketch_agg``) and percentiles
 use Greenwald-Khanna summaries (``percentile_approx``). Both are mergeable
 partial aggregates: each task builds a small sketch and only sketches cross
 the network, so cost stays flat however many rows share a group.
@@ -10,14 +10,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from starhouse.functions.amounts import TOTAL
-from starhouse.operators.profiling import profile_columns
+from starhouse.operators.profiling import approx_distinct, profile_columns
 from starhouse.plans.base import orders_with_header
 from starhouse.sources.catalog import SOURCE_TABLES, Source
 
-# Relative standard deviation of the distinct-count sketches (1%).
-DISTINCT_RSD = 0.01
 # Rank accuracy of percentile summaries: rank error at most n / PERCENTILE_ACCURACY.
 PERCENTILE_ACCURACY = 10000
 
@@ -25,7 +24,7 @@ PERCENTILE_ACCURACY = 10000
 def profile_columns_approx(spark: SparkSession, location: str) -> DataFrame:
     """Row, null and estimated distinct counts for every column of the ten source tables."""
     src = Source(spark, location)
-    return profile_columns({t: src[t] for t in SOURCE_TABLES}, exact=False, rsd=DISTINCT_RSD).select(
+    return profile_columns({t: src[t] for t in SOURCE_TABLES}, exact=False).select(
         "table_name", "column_name", "row_count", "null_count",
         F.col("distinct_count").alias("approx_distinct"),
     )
@@ -38,7 +37,7 @@ def approx_distinct_customers_by_store_month(spark: SparkSession, location: str)
         "store_id", F.year("order_date").alias("order_year"), F.month("order_date").alias("order_month")
     ).agg(
         F.count(F.lit(1)).alias("orders"),
-        F.approx_count_distinct("customer_id", DISTINCT_RSD).alias("approx_customers"),
+        approx_distinct(F.col("customer_id"), LongType()).alias("approx_customers"),
     )
 
 
