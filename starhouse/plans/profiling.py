@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starhouse.operators import profiling as prof
+from starhouse.sources.workspace import materialize
 from starhouse.sources.catalog import (
     DECLARED_SCHEMAS,
     SOURCE_TABLES,
@@ -146,7 +147,7 @@ def lookup_usage(spark: SparkSession, location: str) -> DataFrame:
 
 def detect_lookup_tables(spark: SparkSession, location: str) -> DataFrame:
     """Suggested dictionary tables and inline dictionary columns, from the exact column profile."""
-    profile = prof.profile_columns(_tables(spark, location), exact=True)
+    profile = materialize(prof.profile_columns(_tables(spark, location), exact=True))
     cols = profile.select(
         "table_name", "column_name", "position", "data_type", "row_count", "null_count", "distinct_count"
     )
@@ -184,7 +185,7 @@ def detect_lookup_tables(spark: SparkSession, location: str) -> DataFrame:
 def classify_column_roles(spark: SparkSession, location: str) -> DataFrame:
     """A suggested role per column: key, foreign_key, date, measure, dimension or attribute."""
     tables = _tables(spark, location)
-    profile = prof.profile_columns(tables, exact=True)
+    profile = materialize(prof.profile_columns(tables, exact=True))
     edges = prof.foreign_keys(tables, [MANAGER_EDGE]).where(F.col("containment") >= 0.9).select(
         F.col("child_table").alias("table_name"), F.col("child_column").alias("column_name"),
         F.lit(True).alias("_fk"),

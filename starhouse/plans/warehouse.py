@@ -24,7 +24,7 @@ from starhouse.operators.dimensions import reference_key, with_unknown_member
 from starhouse.operators.hierarchy import ancestor_pairs
 from starhouse.plans.base import distinct_lines, order_rollup
 from starhouse.sources.catalog import Source
-from starhouse.sources.store import publish, read_published
+from starhouse.sources.store import publish, publish_together, read_published
 from starhouse.sources.workspace import run_folder
 
 STATUS_NAMES = {1: "Pending", 2: "Processing", 3: "Rejected", 4: "Completed"}
@@ -450,17 +450,20 @@ def star_schema(src: Source) -> dict[str, tuple[DataFrame, tuple[str, ...]]]:
 def load_star_schema(src: Source, root: str) -> dict[str, str]:
     """Check the source schemas, then publish every table under ``root``; returns table -> folder.
 
-    Dimensions and calendars are committed before any fact, so a reader never
-    sees a fact whose keys point at missing members. Each table is committed
-    on its own after its write succeeds; rerunning writes and commits new
-    versions, and readers always take the newest committed one.
+    Dimensions and calendars are written and committed together before any
+    fact, so a reader never sees a fact whose keys point at missing members;
+    then the facts are written and committed together. Rerunning writes and
+    commits new versions, and readers always take the newest committed one.
     """
     from starhouse.plans.profiling import require_source_schemas
 
     require_source_schemas(src.spark, src.location)
-    return {
-        name: publish(df, root, name, partition_by=parts) for name, (df, parts) in star_schema(src).items()
-    }
+    tables = star_schema(src)
+    first = {n: t for n, t in tables.items() if not n.startswith("fact_")}
+    facts = {n: t for n, t in tables.items() if n.startswith("fact_")}
+    paths = publish_together(src.spark, root, first)
+    paths.update(publish_together(src.spark, root, facts))
+    return paths
 
 
 def published_row_counts(spark: SparkSession, paths: dict[str, str]) -> DataFrame:

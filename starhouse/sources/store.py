@@ -18,6 +18,26 @@ from starhouse.sources.workspace import new_run_id
 _LOG = "_commits"
 
 
+def write_version(
+    df: DataFrame, root: str, table: str, partition_by: tuple[str, ...] = (), version: str | None = None
+) -> tuple[str, str, str, str]:
+    """Write ``df`` as a new, not yet committed version; returns its commit record."""
+    version = version or new_run_id()
+    path = f"{root.rstrip('/')}/{table}/{version}"
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return (table, version, path, ",".join(partition_by))
+
+
+def commit(spark: SparkSession, root: str, records: list[tuple[str, str, str, str]]) -> None:
+    """Append commit records to the log in one write: the versions become visible together."""
+    spark.createDataFrame(
+        records, "table_name string, version string, path string, partition_by string"
+    ).coalesce(1).write.mode("append").json(f"{root.rstrip('/')}/{_LOG}")
+
+
 def publish(
     df: DataFrame,
     root: str,
@@ -26,19 +46,27 @@ def publish(
     version: str | None = None,
 ) -> str:
     """Write ``df`` as a new version of ``table`` under ``root`` and commit it; returns its folder."""
-    version = version or new_run_id()
-    path = f"{root.rstrip('/')}/{table}/{version}"
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    spark = df.sparkSession
-    record = spark.createDataFrame(
-        [(table, version, path, ",".join(partition_by))],
-        "table_name string, version string, path string, partition_by string",
-    )
-    record.coalesce(1).write.mode("append").json(f"{root.rstrip('/')}/{_LOG}")
-    return path
+    record = write_version(df, root, table, partition_by, version)
+    commit(df.sparkSession, root, [record])
+    return record[2]
+
+
+def publish_together(
+    spark: SparkSession, root: str, tables: dict[str, tuple[DataFrame, tuple[str, ...]]], parallel: int = 4
+) -> dict[str, str]:
+    """Write several tables at once, then commit them in one record write.
+
+    The writes are independent Spark jobs submitted from a few driver
+    threads, so small tables do not wait for each other; nothing becomes
+    visible until every write has succeeded.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        futures = {name: pool.submit(write_version, df, root, name, parts) for name, (df, parts) in tables.items()}
+        records = [futures[name].result() for name in tables]
+    commit(spark, root, records)
+    return {r[0]: r[2] for r in records}
 
 
 def committed(spark: SparkSession, root: str) -> DataFrame:

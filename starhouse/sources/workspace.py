@@ -45,3 +45,15 @@ def new_run_id() -> str:
 def run_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh folder for one run of one job, under the shared root."""
     return f"{shared_root(spark)}/starhouse/{purpose}/{new_run_id()}"
+
+
+def materialize(df):
+    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+
+    For small intermediate results that a plan reads several times (a profile
+    joined with itself, a label table in an iteration): without it, each use
+    would recompute the scans behind it. The copy is reliable, so a lost
+    executor does not force recomputation.
+    """
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
