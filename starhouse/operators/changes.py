@@ -73,7 +73,7 @@ def upsert_latest(
 
 
 def version_history(
-    events: DataFrame, key: str, order: list[str], at: str, opens: Column
+    events: DataFrame, key: str, order: list[str], at: str, opens: Column, chunk: Column | None = None
 ) -> DataFrame:
     """Dated versions from an ordered event stream per key (type 2 history).
 
@@ -81,12 +81,38 @@ def version_history(
     where ``opens`` is true then open a new version valid from ``at``.
     Returns the opening events with ``valid_from``, ``valid_to`` (null while
     open), ``is_current`` and ``version`` (1, 2, ... per key).
+
+    ``chunk`` must not decrease along ``order`` within a key (for example a
+    sequence number divided by a fixed width). Windows then run per
+    (key, chunk), and one row per chunk carries the hand-over between chunks,
+    so a key with a very large share of all events is spread over many tasks.
     """
-    w = Window.partitionBy(key).orderBy(*order)
-    with_next = events.withColumn("valid_to", F.lead(at).over(w)).where(opens)
-    versions = Window.partitionBy(key).orderBy(*order)
+    if chunk is None:
+        chunk = F.lit(0)
+    ev = events.withColumn("_chunk", chunk).withColumn("_opens", opens)
+    inside = Window.partitionBy(key, "_chunk").orderBy(*order)
+    ev = ev.withColumn("_next_at", F.lead(at).over(inside)).withColumn(
+        "_nth", F.sum(F.col("_opens").cast("int")).over(inside.rowsBetween(Window.unboundedPreceding, 0))
+    )
+    chunks = ev.groupBy(key, "_chunk").agg(
+        F.min_by(at, F.struct(*order)).alias("_first_at"),
+        F.sum(F.col("_opens").cast("int")).alias("_opened"),
+    )
+    across = Window.partitionBy(key).orderBy("_chunk")
+    chunks = chunks.select(
+        key,
+        "_chunk",
+        F.lead("_first_at").over(across).alias("_handover_at"),
+        F.coalesce(
+            F.sum("_opened").over(across.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        ).alias("_before"),
+    )
     return (
-        with_next.withColumn("valid_from", F.col(at))
+        ev.where("_opens")
+        .join(chunks, [key, "_chunk"])
+        .withColumn("valid_from", F.col(at))
+        .withColumn("valid_to", F.coalesce("_next_at", "_handover_at"))
         .withColumn("is_current", F.col("valid_to").isNull())
-        .withColumn("version", F.row_number().over(versions).cast("int"))
+        .withColumn("version", (F.col("_before") + F.col("_nth")).cast("int"))
+        .drop("_chunk", "_opens", "_next_at", "_nth", "_handover_at", "_before")
     )
