@@ -523,3 +523,42 @@ SELECT o.store_id, me.month_end, CAST(count(*) AS BIGINT) AS open_orders, CAST(s
 FROM me JOIN o ON o.order_date <= me.month_end AND (o.shipped_date IS NULL OR o.shipped_date > me.month_end)
 GROUP BY 1, 2
 """
+
+
+def presented_store_year_report(spark: SparkSession, location: str) -> DataFrame:
+    """The store-year revenue report ready to print: display names, formatted numbers, store id hidden."""
+    from starhouse.operators.presentation import Display, present
+
+    report = store_year_revenue(Source(spark, location))
+    return present(
+        report,
+        {
+            "order_year": Display("Year"),
+            "store_name": Display("Store"),
+            "line_count": Display("Lines", decimals=0),
+            "order_count": Display("Orders", decimals=0),
+            "net_revenue": Display("Net revenue", decimals=2),
+            "avg_order_value": Display("Average order value", decimals=2),
+        },
+        hide=("store_id",),
+        as_text=True,
+    )
+
+
+PRESENTED_STORE_YEAR_REPORT_SQL = """
+WITH l AS (SELECT DISTINCT * FROM order_lines),
+x AS (
+  SELECT h.store_id, year(h.order_date) AS order_year, l.order_id,
+         l.quantity * l.list_price * (1 - coalesce(l.discount, 0)) AS net
+  FROM l LEFT JOIN order_headers h ON l.order_id = h.order_id
+),
+g AS (
+  SELECT x.store_id, CAST(x.order_year AS INT) AS y, s.store_name, count(*) AS n, count(DISTINCT x.order_id) AS o,
+         CAST(sum(x.net) AS DECIMAL(38,4)) AS rev
+  FROM x LEFT JOIN stores s ON x.store_id = s.store_id GROUP BY x.store_id, x.order_year, s.store_name
+)
+SELECT y AS "Year", store_name AS "Store", format('{:,}', n) AS "Lines", format('{:,}', o) AS "Orders",
+       format('{:,.2f}', CAST(rev AS DOUBLE)) AS "Net revenue",
+       format('{:,.2f}', CAST(rev AS DOUBLE) / o) AS "Average order value"
+FROM g
+"""

@@ -19,12 +19,12 @@ from pyspark.sql import functions as F
 from starhouse.functions.amounts import TOTAL, discount_rate, gross_amount
 from starhouse.functions.dates import UNKNOWN_KEY, date_key
 from starhouse.functions.text import clean_text, trim_space
-from starhouse.operators.calendars import build_calendar
+from starhouse.operators.calendars import CALENDAR_SCHEMA, build_calendar
 from starhouse.operators.dimensions import reference_key, with_unknown_member
 from starhouse.operators.hierarchy import ancestor_pairs
 from starhouse.plans.base import distinct_lines, order_rollup
 from starhouse.sources.catalog import Source
-from starhouse.sources.store import publish, publish_together, read_published
+from starhouse.sources.store import conform_to, publish, publish_together, read_published
 from starhouse.sources.workspace import run_folder
 
 STATUS_NAMES = {1: "Pending", 2: "Processing", 3: "Rejected", 4: "Completed"}
@@ -429,6 +429,31 @@ FACTS = ("fact_sales", "fact_order", "fact_stock")
 WAREHOUSE_TABLES = DIMENSIONS + CALENDARS + FACTS
 
 
+# Published schema of every warehouse table; loads fail rather than drift from it.
+WAREHOUSE_SCHEMAS: dict[str, str] = {
+    "dim_store": "store_key int, store_id int, store_name string, city string, state string, opened_on date, "
+                 "staff_count bigint, active_staff_count bigint",
+    "dim_staff": "staff_id int, full_name string, store_id int, manager_id int, active boolean, level int, "
+                 "manager_chain array<int>, head_id int",
+    "dim_product": "product_key bigint, product_id bigint, product_name string, brand_name string, "
+                   "category_name string, model_year smallint, list_price decimal(10,2)",
+    "dim_customer": "customer_key bigint, customer_id bigint, full_name string, city string, state string, "
+                    "is_walk_in boolean, first_order_date date, last_order_date date, order_count bigint",
+    "cal_order_date": CALENDAR_SCHEMA,
+    "cal_required_date": CALENDAR_SCHEMA,
+    "cal_shipped_date": CALENDAR_SCHEMA,
+    "fact_sales": "order_id bigint, item_id int, customer_key bigint, store_key int, staff_key int, "
+                  "product_key bigint, order_date_key int, shipped_date_key int, order_status tinyint, quantity int, "
+                  "list_price decimal(10,2), discount_rate decimal(4,2), gross_amount decimal(18,2), "
+                  "net_amount decimal(18,4), order_year int",
+    "fact_order": "order_id bigint, customer_key bigint, store_key int, staff_key int, order_date_key int, "
+                  "required_date_key int, shipped_date_key int, status_name string, line_count bigint, units bigint, "
+                  "net_amount decimal(38,4), days_to_ship int, shipped_late boolean, order_year int",
+    "fact_stock": "count_id bigint, store_key int, product_key bigint, staff_key int, count_date_key int, "
+                  "counted_at timestamp_ntz, quantity int, is_valid boolean, count_year int",
+}
+
+
 def star_schema(src: Source) -> dict[str, tuple[DataFrame, tuple[str, ...]]]:
     """Every warehouse table as (DataFrame, partition columns), dimensions and calendars first."""
     staff = with_unknown_member(staff_dimension(src), {"staff_id": UNKNOWN_KEY, "full_name": "Unknown"})
@@ -444,7 +469,7 @@ def star_schema(src: Source) -> dict[str, tuple[DataFrame, tuple[str, ...]]]:
     tables["fact_sales"] = (sales_fact(src), ("order_year",))
     tables["fact_order"] = (order_fact(src), ("order_year",))
     tables["fact_stock"] = (stock_fact(src).withColumn("count_year", F.year("counted_at")), ("count_year",))
-    return tables
+    return {name: (conform_to(df, WAREHOUSE_SCHEMAS[name]), parts) for name, (df, parts) in tables.items()}
 
 
 def load_star_schema(src: Source, root: str) -> dict[str, str]:

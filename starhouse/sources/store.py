@@ -106,3 +106,18 @@ def has_table(spark: SparkSession, root: str, table: str) -> bool:
             return False
         raise
     return True
+
+
+def conform_to(df: DataFrame, ddl: str) -> DataFrame:
+    """Project ``df`` onto a fixed target schema: exact column names, cast to the target types.
+
+    A missing column fails at once; a value that does not fit its target type
+    fails the write (ANSI casts), instead of landing as null.
+    """
+    from pyspark.sql.types import StructType
+
+    target = StructType.fromDDL(ddl)
+    missing = [f.name for f in target.fields if f.name not in df.columns]
+    if missing:
+        raise ValueError(f"missing columns for the target schema: {missing}")
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in target.fields])

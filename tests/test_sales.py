@@ -96,3 +96,11 @@ def test_matches_sql(spark, name, scale):
     df = fn(spark, data_dir(scale))
     assert_schema(df, ddl)
     assert assert_matches(df, data_dir(scale), sql, key) > 0
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_presented_report(spark, scale):
+    df = sales.presented_store_year_report(spark, data_dir(scale))
+    assert "store_id" not in df.columns
+    assert df.schema["Net revenue"].metadata == {"display_format": "#,##0.00"}
+    assert assert_matches(df, data_dir(scale), sales.PRESENTED_STORE_YEAR_REPORT_SQL, ["Year", "Store", "Lines"]) > 0
