@@ -296,22 +296,29 @@ def foreign_key_candidates(
     return edges + list(extra_edges)
 
 
+def _is_unique_key(df: DataFrame, col: str) -> DataFrame:
+    """One row, one column: whether ``col`` has no null and no repeated value."""
+    return df.agg(
+        ((F.count(F.col(col)) == F.count(F.lit(1))) & (F.count_distinct(F.col(col)) == F.count(F.lit(1))))
+        .alias("_is_key")
+    )
+
+
 def foreign_keys(tables: dict[str, DataFrame], extra_edges: list[tuple[str, str, str, str]] = ()) -> DataFrame:
-    """Containment of every candidate edge whose parent's first column is a real key."""
+    """Containment of every candidate edge whose parent's first column is a real key.
+
+    Whether a parent qualifies is a scalar subquery per parent table, which
+    Spark computes once and shares between the candidates of that parent.
+    """
     frames = []
     for child, ccol, parent, pcol in foreign_key_candidates(tables, extra_edges):
         stats = containment(tables[child], ccol, tables[parent], pcol)
-        frames.append(stats.select(
+        parent_ok = _is_unique_key(tables[parent], tables[parent].columns[0]).scalar()
+        frames.append(stats.where(parent_ok).select(
             F.lit(child).alias("child_table"), F.lit(ccol).alias("child_column"),
             F.lit(parent).alias("parent_table"), F.lit(pcol).alias("parent_column"), "*",
         ))
-    parents = first_column_keys(tables).where("is_unique_key").select(
-        F.col("table_name").alias("parent_table"), F.col("key_column").alias("parent_column")
-    )
-    return _union(frames).join(parents, ["parent_table", "parent_column"], "left_semi").select(
-        "child_table", "child_column", "parent_table", "parent_column", "child_rows", "null_rows",
-        "matched_rows", "orphan_rows", "orphan_values", "containment",
-    )
+    return _union(frames)
 
 
 def cardinality(left: DataFrame, left_col: str, right: DataFrame, right_col: str) -> DataFrame:
