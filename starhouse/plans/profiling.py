@@ -206,7 +206,7 @@ def classify_column_roles(spark: SparkSession, location: str) -> DataFrame:
                                                                              role.alias("role"))
 
 
-# The thirteen reference edges (child left, parent right) and one shared attribute.
+# The thirteen foreign-key edges (child left, parent right) and one shared attribute.
 RELATIONSHIPS: list[tuple[str, str, str, str]] = [
     ("products", "brand_id", "brands", "brand_id"),
     ("products", "category_id", "categories", "category_id"),
@@ -241,7 +241,7 @@ def relationship_cardinality(spark: SparkSession, location: str) -> DataFrame:
     return out
 
 
-# Reference SQL for the profiles, generated from the declared schemas (one
+# DuckDB statements that state the profiles independently, generated from the declared schemas (one
 # block per table and column), so it follows the declarations by rule.
 
 def _sql_text(expr: str, data_type: str) -> str:
