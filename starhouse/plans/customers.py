@@ -18,7 +18,7 @@ from starhouse.functions.text import match_key
 from starhouse.operators.graph import connected_components
 from starhouse.operators.ranking import global_rank
 from starhouse.operators.scalars import attach_scalars
-from starhouse.plans.base import distinct_lines, month_grid, order_rollup
+from starhouse.plans.base import month_grid, order_rollup
 from starhouse.sources.catalog import Source
 
 WALK_IN_CUSTOMER = 1

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starhouse.functions.amounts import TOTAL, ratio, total
+from starhouse.operators.measures import filtered_sum, period_to_date, prior_period, share_of_total
 from starhouse.plans.base import distinct_lines, month_grid, order_rollup, orders_with_header, product_names
 from starhouse.sources.catalog import Source
 
@@ -196,8 +197,8 @@ def rejected_revenue_beside_net(spark: SparkSession, location: str) -> DataFrame
     orders = orders_with_header(src, ["store_id", "order_date", "order_status"])
     out = orders.groupBy("store_id", F.year("order_date").alias("order_year")).agg(
         total("net_amount").alias("net_revenue"),
-        total(F.when(F.col("order_status") == 4, F.col("net_amount"))).alias("completed_revenue"),
-        total(F.when(F.col("order_status") == 3, F.col("net_amount"))).alias("rejected_revenue"),
+        filtered_sum("net_amount", F.col("order_status") == 4).cast(TOTAL).alias("completed_revenue"),
+        filtered_sum("net_amount", F.col("order_status") == 3).cast(TOTAL).alias("rejected_revenue"),
     )
     return out.withColumn("rejected_share", ratio("rejected_revenue", "net_revenue"))
 
@@ -222,8 +223,6 @@ def brand_share_within_category(spark: SparkSession, location: str) -> DataFrame
     Lines are rolled up per product before the product join; the share is a
     window over the already tiny (category, brand) result.
     """
-    from pyspark.sql import Window
-
     src = Source(spark, location)
     by_product = distinct_lines(src).groupBy("product_id").agg(F.sum("net_amount").alias("rev"))
     named = by_product.join(product_names(src), "product_id", "left").select(
@@ -232,10 +231,7 @@ def brand_share_within_category(spark: SparkSession, location: str) -> DataFrame
         "rev",
     )
     by_brand = named.groupBy("category_name", "brand_name").agg(total("rev").alias("net_revenue"))
-    in_category = Window.partitionBy("category_name")
-    return by_brand.withColumn(
-        "category_revenue", F.sum("net_revenue").over(in_category).cast(TOTAL)
-    ).withColumn("share_of_category", ratio("net_revenue", "category_revenue"))
+    return share_of_total(by_brand, "net_revenue", ["category_name"], "category_revenue", "share_of_category")
 
 
 BRAND_SHARE_WITHIN_CATEGORY_SQL = """
@@ -267,23 +263,12 @@ def revenue_year_to_date(spark: SparkSession, location: str) -> DataFrame:
     Months come from a calendar grid, not from the data, so a month without
     sales still has a row and ``lag``-free running sums never skip a month.
     """
-    from pyspark.sql import Window
-
     src = Source(spark, location)
     grid = month_grid(src["stores"].select("store_id"), "2017-01-01", "2024-12-01")
-    monthly = grid.join(_store_month_revenue(src), ["store_id", "year", "month"], "left")
-    ytd = (
-        Window.partitionBy("store_id", "year")
-        .orderBy("month")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    return monthly.select(
-        "store_id",
-        "year",
-        "month",
-        F.col("month_revenue").cast(TOTAL).alias("month_revenue"),
-        F.sum("month_revenue").over(ytd).cast(TOTAL).alias("ytd_revenue"),
+    monthly = grid.join(_store_month_revenue(src), ["store_id", "year", "month"], "left").select(
+        "store_id", "year", "month", F.col("month_revenue").cast(TOTAL).alias("month_revenue")
     )
+    return period_to_date(monthly, "month_revenue", ["store_id", "year"], ["month"], "ytd_revenue")
 
 
 REVENUE_YEAR_TO_DATE_SQL = """
@@ -306,26 +291,16 @@ def revenue_year_over_year(spark: SparkSession, location: str) -> DataFrame:
     The 96-month grid guarantees ``lag(12)`` lands on the same month of the
     previous year even when months are empty.
     """
-    from pyspark.sql import Window
-
     src = Source(spark, location)
     monthly = _store_month_revenue(src).groupBy("year", "month").agg(
         F.sum("month_revenue").alias("revenue")
     )
     grid = month_grid(src.spark.range(1).select(), "2017-01-01", "2024-12-01")
-    series = grid.join(monthly, ["year", "month"], "left")
-    in_time = Window.orderBy("year", "month")
-    prior = F.lag("revenue", 12).over(in_time)
-    out = series.select(
-        "year",
-        "month",
-        F.col("revenue").cast(TOTAL).alias("revenue"),
-        prior.cast(TOTAL).alias("prior_year_revenue"),
-    )
-    change = (F.col("revenue") - F.col("prior_year_revenue")).cast(TOTAL)
-    return out.withColumn("change", change).withColumn(
-        "growth_rate", ratio("change", "prior_year_revenue")
+    series = grid.join(monthly, ["year", "month"], "left").select(
+        "year", "month", F.col("revenue").cast(TOTAL).alias("revenue")
     )
+    # 96 grid rows: the window over the whole series is a few rows by construction.
+    return prior_period(series, "revenue", ["year", "month"], 12, prior_col="prior_year_revenue")
 
 
 REVENUE_YEAR_OVER_YEAR_SQL = """
