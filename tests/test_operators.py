@@ -123,3 +123,22 @@ def test_attach_scalars_adds_totals_without_a_join(spark):
     out = attach_scalars(df, df.agg(F.sum("id").alias("total"), F.count(F.lit(1)).alias("n")))
     assert {(r.total, r.n) for r in out.collect()} == {(45, 10)}
     assert "Join" not in out._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_conform_columns_casts_defaults_and_reports(spark):
+    from starhouse.operators.conform import ColumnRule, conform_columns
+
+    # Made-up raw rows: text numbers, a bad number, NaN, blanks and padding.
+    df = spark.createDataFrame(
+        [(1, " 12 ", 1.5, "  "), (2, "x", float("nan"), " B "), (3, None, None, None)],
+        "id int, qty string, rate double, code string",
+    )
+    rules = [
+        ColumnRule("quantity", source="qty", trim=True, cast="int", default=0),
+        ColumnRule("rate", valid=lambda c: c >= 0),
+        ColumnRule("code", trim=True, blank_to_null=True, lower=True, default="none"),
+    ]
+    out = {r.id: r for r in conform_columns(df, rules, keep=["id"]).collect()}
+    assert (out[1].quantity, out[1].rate, out[1].code, out[1].errors) == (12, 1.5, "none", [])
+    assert (out[2].quantity, out[2].rate, out[2].code, out[2].errors) == (0, None, "b", ["quantity"])
+    assert (out[3].quantity, out[3].rate, out[3].code, out[3].errors) == (0, None, "none", [])
