@@ -442,3 +442,29 @@ LOOKUP_USAGE_SQL = _lookup_usage_sql()
 RELATIONSHIP_CARDINALITY_SQL = _cardinality_sql()
 DETECT_LOOKUP_TABLES_SQL = _detect_lookups_sql()
 CLASSIFY_COLUMN_ROLES_SQL = _classify_sql()
+
+
+def _schema_check_sql() -> str:
+    declared = ",\n".join(
+        f"('{t}', '{name}', '{dtype}')" for t in SOURCE_TABLES for name, dtype in declared_columns(t)
+    )
+    tables = ", ".join(f"'{t}'" for t in SOURCE_TABLES)
+    return (
+        "WITH d(table_name, column_name, data_type) AS (VALUES\n" + declared + "),\n"
+        "s AS (SELECT table_name, column_name, CASE data_type WHEN 'BIGINT' THEN 'bigint' WHEN 'INTEGER' THEN 'int'\n"
+        "  WHEN 'SMALLINT' THEN 'smallint' WHEN 'TINYINT' THEN 'tinyint' WHEN 'VARCHAR' THEN 'string'\n"
+        "  WHEN 'BOOLEAN' THEN 'boolean' WHEN 'DATE' THEN 'date' WHEN 'TIMESTAMP' THEN 'timestamp_ntz'\n"
+        "  WHEN 'DOUBLE' THEN 'double' WHEN 'FLOAT' THEN 'float' ELSE lower(replace(data_type, ' ', '')) END AS data_type\n"
+        f"  FROM information_schema.columns WHERE table_name IN ({tables})),\n"
+        "j AS (SELECT coalesce(d.table_name, s.table_name) AS table_name, d.column_name AS dc, s.column_name AS sc,\n"
+        "  d.data_type AS dt, s.data_type AS st FROM d FULL JOIN s\n"
+        "  ON d.table_name = s.table_name AND d.column_name = s.column_name)\n"
+        "SELECT table_name, CAST(count(dc) AS INT) AS declared_columns, CAST(count(sc) AS INT) AS stored_columns,\n"
+        "  CAST(count(*) FILTER (WHERE sc IS NULL) AS INT) AS missing, CAST(count(*) FILTER (WHERE dc IS NULL) AS INT) AS extra,\n"
+        "  CAST(count(*) FILTER (WHERE dc IS NOT NULL AND sc IS NOT NULL AND dt <> st) AS INT) AS type_mismatches,\n"
+        "  count(*) FILTER (WHERE sc IS NULL OR dc IS NULL OR dt <> st) = 0 AS ok\n"
+        "FROM j GROUP BY table_name"
+    )
+
+
+CHECK_SOURCE_SCHEMAS_SQL = _schema_check_sql()

@@ -60,6 +60,11 @@ CASES = {
         profiling.classify_column_roles, profiling.CLASSIFY_COLUMN_ROLES_SQL, ["table_name", "column_name"],
         "table_name string, column_name string, role string",
     ),
+    "check_source_schemas": (
+        profiling.check_source_schemas, profiling.CHECK_SOURCE_SCHEMAS_SQL, ["table_name"],
+        "table_name string, declared_columns int, stored_columns int, missing int, extra int, "
+        "type_mismatches int, ok boolean",
+    ),
     "scan_order_headers": (
         profiling.scan_order_headers, profiling.SCAN_ORDER_HEADERS_SQL, ["order_id"],
         "order_id bigint, customer_id bigint, order_status tinyint, order_date date, store_id int",
