@@ -68,13 +68,49 @@ def approx_distinct(c: Column, data_type, lg_k: int = SKETCH_LG_K) -> Column:
     return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_k)), F.lit(0))
 
 
+def distinct_counts(tables: dict[str, DataFrame]) -> DataFrame:
+    """Exact distinct non-null values per column of every table, in one shuffle.
+
+    Each row is unpivoted into (table, column, value) triples, the value
+    written as text (lossless for distinctness within one column type), and
+    the triples are counted once per distinct value. Unlike one
+    ``count(DISTINCT)`` per column, which multiplies every row by the number
+    of columns in a single wide aggregate, this is one narrow aggregation for
+    all tables, combined map-side, so a hot value costs one row per task.
+    """
+    melted = [
+        df.select(
+            F.explode(
+                F.array(
+                    *[
+                        F.struct(
+                            F.lit(table).alias("table_name"),
+                            F.lit(c).alias("column_name"),
+                            F.col(f"`{c}`").cast("string").alias("value"),
+                        )
+                        for c in df.columns
+                    ]
+                )
+            ).alias("t")
+        ).select("t.*")
+        for table, df in tables.items()
+    ]
+    values = _union(melted).where(F.col("value").isNotNull())
+    return (
+        values.groupBy("table_name", "column_name", "value").agg(F.count(F.lit(1)).alias("_n"))
+        .groupBy("table_name", "column_name").agg(F.count(F.lit(1)).alias("distinct_count"))
+    )
+
+
 def profile_columns(tables: dict[str, DataFrame], exact: bool = True) -> DataFrame:
     """One row per column: table_name, column_name, position, data_type, row_count,
     null_count, distinct_count, min_value, max_value.
 
-    ``exact=False`` estimates distinct counts with a HyperLogLog sketch instead
-    of counting them exactly, and leaves the extremes out (null), so each
-    table costs one cheap pass with no shuffle of values.
+    Counts and extremes come from one aggregate pass per table; exact distinct
+    counts come from ``distinct_counts``. ``exact=False`` estimates distinct
+    counts with a HyperLogLog sketch in the same pass instead and leaves the
+    extremes out (null), so each table costs one cheap pass with no shuffle
+    of values.
     """
     frames = []
     for table, df in tables.items():
@@ -84,7 +120,7 @@ def profile_columns(tables: dict[str, DataFrame], exact: bool = True) -> DataFra
             if exact:
                 aggs += [
                     F.count(c).alias(f"_n{i}"),
-                    F.count_distinct(c).alias(f"_d{i}"),
+                    F.lit(None).cast("bigint").alias(f"_d{i}"),
                     as_text(F.min(c), f.dataType).alias(f"_lo{i}"),
                     as_text(F.max(c), f.dataType).alias(f"_hi{i}"),
                 ]
@@ -110,7 +146,14 @@ def profile_columns(tables: dict[str, DataFrame], exact: bool = True) -> DataFra
             for i, f in enumerate(df.schema.fields)
         ]
         frames.append(_melt(df.agg(*aggs), rows))
-    return _union(frames)
+    profile = _union(frames)
+    if not exact:
+        return profile
+    counted = distinct_counts(tables).withColumnRenamed("distinct_count", "_exact")
+    return profile.join(counted, ["table_name", "column_name"], "left").select(
+        "table_name", "column_name", "position", "data_type", "row_count", "null_count",
+        F.coalesce("_exact", F.lit(0)).cast("bigint").alias("distinct_count"), "min_value", "max_value",
+    )
 
 
 def profile_missing(tables: dict[str, DataFrame]) -> DataFrame:
