@@ -186,47 +186,79 @@ def profile_missing(tables: dict[str, DataFrame]) -> DataFrame:
     return _union(frames)
 
 
-def profile_text(tables: dict[str, DataFrame]) -> DataFrame:
-    """Per text column: values, min/max length in code points, padded, not_nfc, non_ascii
-    and variant_values (distinct spellings that are the same after trim, NFC and lower-casing)."""
+def text_value_counts(tables: dict[str, DataFrame]) -> DataFrame:
+    """(table_name, column_name, value, n): every distinct non-null value of every text column with its rows.
+
+    One unpivot and one aggregation with map-side combining; later text
+    measures work on distinct values, so per-value work (such as Unicode
+    normalisation in Python) runs once per distinct value, not once per row.
+    """
     frames = []
     for table, df in tables.items():
         text_cols = [f.name for f in df.schema.fields if isinstance(f.dataType, StringType)]
         if not text_cols:
             continue
-        prepared = df.select(
-            *[F.col(f"`{c}`").alias(f"_v{i}") for i, c in enumerate(text_cols)],
-            *[nfc(F.col(f"`{c}`")).alias(f"_nfc{i}") for i, c in enumerate(text_cols)],
+        frames.append(
+            df.select(
+                F.explode(
+                    F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").alias("value"))
+                              for c in text_cols])
+                ).alias("p")
+            ).select(F.lit(table).alias("table_name"), "p.*")
         )
-        aggs = []
-        for i, _ in enumerate(text_cols):
-            v, n = F.col(f"_v{i}"), F.col(f"_nfc{i}")
-            aggs += [
-                F.count(v).alias(f"_c{i}"),
-                F.min(F.char_length(v)).alias(f"_lo{i}"),
-                F.max(F.char_length(v)).alias(f"_hi{i}"),
-                F.count_if(v.rlike(_EDGE_SPACE)).alias(f"_pad{i}"),
-                F.count_if(n != v).alias(f"_nn{i}"),
-                F.count_if(v.rlike(_NON_ASCII)).alias(f"_na{i}"),
-                F.count_distinct(v).alias(f"_d{i}"),
-                F.count_distinct(F.lower(trim_space(n))).alias(f"_dn{i}"),
-            ]
-        rows = [
-            F.struct(
-                F.lit(table).alias("table_name"),
-                F.lit(c).alias("column_name"),
-                F.col(f"_c{i}").alias("values"),
-                F.col(f"_lo{i}").cast("int").alias("min_length"),
-                F.col(f"_hi{i}").cast("int").alias("max_length"),
-                F.col(f"_pad{i}").cast("bigint").alias("padded"),
-                F.col(f"_nn{i}").cast("bigint").alias("not_nfc"),
-                F.col(f"_na{i}").cast("bigint").alias("non_ascii"),
-                (F.col(f"_d{i}") - F.col(f"_dn{i}")).cast("bigint").alias("variant_values"),
-            )
-            for i, c in enumerate(text_cols)
-        ]
-        frames.append(_melt(prepared.agg(*aggs), rows))
-    return _union(frames)
+    values = _union(frames).where(F.col("value").isNotNull())
+    return values.groupBy("table_name", "column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+
+
+def _text_columns(tables: dict[str, DataFrame]) -> DataFrame:
+    """(table_name, column_name) of every text column, from the schemas alone."""
+    spark = next(iter(tables.values())).sparkSession
+    rows = [(t, f.name) for t, df in tables.items() for f in df.schema.fields if isinstance(f.dataType, StringType)]
+    return spark.createDataFrame(rows, "table_name string, column_name string")
+
+
+def profile_text(tables: dict[str, DataFrame]) -> DataFrame:
+    """Per text column: values, min/max length in code points, padded, not_nfc, non_ascii
+    and variant_values (distinct spellings that are the same after trim, NFC and lower-casing).
+
+    Everything is derived from the distinct values and their row counts, so
+    the NFC check runs once per distinct value. Columns with no values still
+    get a row, with zero counts and null lengths.
+    """
+    distinct = text_value_counts(tables).withColumn("nfc", nfc(F.col("value")))
+    v, n = F.col("value"), F.col("n")
+    stats = distinct.groupBy("table_name", "column_name").agg(
+        F.sum(n).alias("values"),
+        F.min(F.char_length(v)).alias("min_length"),
+        F.max(F.char_length(v)).alias("max_length"),
+        F.sum(F.when(v.rlike(_EDGE_SPACE), n).otherwise(0)).alias("padded"),
+        F.sum(F.when(F.col("nfc") != v, n).otherwise(0)).alias("not_nfc"),
+        F.sum(F.when(v.rlike(_NON_ASCII), n).otherwise(0)).alias("non_ascii"),
+        F.count(F.lit(1)).alias("_distinct"),
+    )
+    spellings = (
+        distinct.select("table_name", "column_name", F.lower(trim_space("nfc")).alias("_norm"))
+        .distinct()
+        .groupBy("table_name", "column_name")
+        .agg(F.count(F.lit(1)).alias("_normalized"))
+    )
+    z = F.lit(0).cast("bigint")
+    return (
+        _text_columns(tables)
+        .join(stats, ["table_name", "column_name"], "left")
+        .join(spellings, ["table_name", "column_name"], "left")
+        .select(
+            "table_name",
+            "column_name",
+            F.coalesce(F.col("values").cast("bigint"), z).alias("values"),
+            F.col("min_length").cast("int").alias("min_length"),
+            F.col("max_length").cast("int").alias("max_length"),
+            F.coalesce(F.col("padded").cast("bigint"), z).alias("padded"),
+            F.coalesce(F.col("not_nfc").cast("bigint"), z).alias("not_nfc"),
+            F.coalesce(F.col("non_ascii").cast("bigint"), z).alias("non_ascii"),
+            F.coalesce((F.col("_distinct") - F.col("_normalized")).cast("bigint"), z).alias("variant_values"),
+        )
+    )
 
 
 def value_frequencies(tables: dict[str, DataFrame], top: int = 5) -> DataFrame:
@@ -239,22 +271,9 @@ def value_frequencies(tables: dict[str, DataFrame], top: int = 5) -> DataFrame:
     """
     from starhouse.operators.ranking import top_n
 
-    frames = []
-    for table, df in tables.items():
-        text_cols = [f.name for f in df.schema.fields if isinstance(f.dataType, StringType)]
-        if not text_cols:
-            continue
-        pairs = df.select(
-            F.explode(
-                F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").alias("value")) for c in text_cols])
-            ).alias("p")
-        ).select("p.*").where(F.col("value").isNotNull())
-        counts = pairs.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("count"))
-        best = top_n(counts, top, [F.desc("count"), F.asc("value")], within=["column_name"], salt="value")
-        frames.append(best.select(
-            F.lit(table).alias("table_name"), "column_name", F.col("rank").cast("int").alias("rank"), "value", "count"
-        ))
-    return _union(frames)
+    counts = text_value_counts(tables).withColumnRenamed("n", "count")
+    best = top_n(counts, top, [F.desc("count"), F.asc("value")], within=["table_name", "column_name"], salt="value")
+    return best.select("table_name", "column_name", F.col("rank").cast("int").alias("rank"), "value", "count")
 
 
 def key_checks(tables: dict[str, DataFrame], candidates: list[tuple[str, tuple[str, ...]]]) -> DataFrame:
