@@ -273,9 +273,12 @@ def sales_fact(src: Source) -> DataFrame:
         "order_status",
         F.year("order_date").alias("order_year"),
     )
-    lines = reference_key(distinct_lines(src), "product_id", src["products"], "product_id", "product_key")
+    # Lines meet their header first, reusing the order_id partitioning of the
+    # distinct lines; only then is the product reference checked.
+    placed = distinct_lines(src).join(headers, "order_id", "left")
+    lines = reference_key(placed, "product_id", src["products"], "product_id", "product_key")
     unknown = F.lit(UNKNOWN_KEY)
-    return lines.join(headers, "order_id", "left").select(
+    return lines.select(
         "order_id",
         "item_id",
         F.coalesce("customer_key", unknown.cast("bigint")).alias("customer_key"),
