@@ -126,7 +126,8 @@ FROM o LEFT JOIN s ON o.store_id = s.store_id AND o.product_id = s.product_id
 def product_never_sold(spark: SparkSession, location: str) -> DataFrame:
     """Products on no order line, with their category and latest stock summed across stores."""
     src = Source(spark, location)
-    sold = src["order_lines"].select("product_id")
+    # Distinct sold ids, combined map-side: the anti-join never carries every line.
+    sold = src["order_lines"].select("product_id").distinct()
     unsold = src["products"].join(sold, "product_id", "left_anti")
     stock = latest_counts(src).groupBy("product_id").agg(F.sum("quantity").cast("bigint").alias("on_hand"))
     return (
