@@ -176,6 +176,8 @@ def run_shopper_changes_upsert(changes: DataFrame, shoppers: DataFrame, root: st
         publish(start, root, "shoppers_state", version=new_run_id())
 
     def merge(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
         current = read_published(spark, root, "shoppers_state")
         merged = upsert_latest(
             current, batch.dropDuplicates(["change_seq"]), "customer_id", "change_seq", SHOPPER_TEXT,
