@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from starhouse.functions.amounts import TOTAL
 from starhouse.operators.scalars import attach_scalars
-from starhouse.sources.store import read_published
+from starhouse.sources.store import latest_paths
 
 
 def load_model(
@@ -30,9 +30,12 @@ def load_model(
     Column choices and filters are part of the scan, so Parquet reads only
     those columns, skips row groups by statistics and prunes partitions.
     """
+    paths = latest_paths(spark, root)
     tables = {}
     for table, (columns, where) in spec.items():
-        df = read_published(spark, root, table)
+        if table not in paths:
+            raise FileNotFoundError(f"no committed version of {table} under {root}")
+        df = spark.read.parquet(paths[table])
         if where is not None:
             df = df.where(where)
         if columns:
@@ -119,12 +122,13 @@ MEASURES = {
 
 def retail_model(spark: SparkSession, root: str) -> SemanticModel:
     """The model over a published warehouse; one shared calendar serves every date role."""
+    paths = latest_paths(spark, root)
     tables = {
-        name: read_published(spark, root, name)
+        name: spark.read.parquet(paths[name])
         for name in ("fact_sales", "fact_order", "fact_stock", "dim_store", "dim_staff", "dim_product",
                      "dim_customer")
     }
-    tables["calendar"] = read_published(spark, root, "cal_order_date").drop("role")
+    tables["calendar"] = spark.read.parquet(paths["cal_order_date"]).drop("role")
     return SemanticModel(tables, RELATIONSHIPS, MEASURES)
 
 

@@ -52,7 +52,7 @@ def publish(
 
 
 def publish_together(
-    spark: SparkSession, root: str, tables: dict[str, tuple[DataFrame, tuple[str, ...]]], parallel: int = 4
+    spark: SparkSession, root: str, tables: dict[str, tuple[DataFrame, tuple[str, ...]]], parallel: int = 8
 ) -> dict[str, str]:
     """Write several tables at once, then commit them in one record write.
 
@@ -90,6 +90,12 @@ def latest_path(spark: SparkSession, root: str, table: str) -> str:
     return row.path
 
 
+def latest_paths(spark: SparkSession, root: str) -> dict[str, str]:
+    """Folder of the newest committed version of every table under ``root``, from one read of the log."""
+    latest = committed(spark, root).groupBy("table_name").agg(F.max_by("path", "version").alias("path"))
+    return {r.table_name: r.path for r in latest.collect()}
+
+
 def read_published(spark: SparkSession, root: str, table: str) -> DataFrame:
     """The newest committed version of a published table."""
     return spark.read.parquet(latest_path(spark, root, table))
