@@ -128,7 +128,11 @@ def retail_model(spark: SparkSession, root: str) -> SemanticModel:
         for name in ("fact_sales", "fact_order", "fact_stock", "dim_store", "dim_staff", "dim_product",
                      "dim_customer")
     }
-    tables["calendar"] = spark.read.parquet(paths["cal_order_date"]).drop("role")
+    # One calendar for every date role: the union of the role calendars' days,
+    # so a ship or due date beyond the last order year still finds its day.
+    roles = [spark.read.parquet(paths[f"cal_{r}"]).drop("role") for r in ("order_date", "required_date",
+                                                                           "shipped_date")]
+    tables["calendar"] = roles[0].unionByName(roles[1]).unionByName(roles[2]).distinct()
     return SemanticModel(tables, RELATIONSHIPS, MEASURES)
 
 
@@ -203,3 +207,24 @@ def evaluate_measures_any_grain(spark: SparkSession, location: str) -> DataFrame
         where={"dim_store": F.col("opened_on") < "2020-01-01"},
         use=("sales_ship_date",),
     )
+
+
+EVALUATE_MEASURES_ANY_GRAIN_SQL = """
+WITH l AS (SELECT DISTINCT * FROM order_lines),
+f AS (SELECT l.order_id, l.quantity * l.list_price * (1 - coalesce(l.discount, 0)) AS net, h.order_status,
+             h.store_id, h.shipped_date
+      FROM l LEFT JOIN order_headers h ON l.order_id = h.order_id),
+s AS (SELECT st.state, year(f.shipped_date) AS year, sum(f.net) AS net_revenue,
+             count(DISTINCT f.order_id) AS order_count, sum(f.net) FILTER (WHERE f.order_status = 4) AS completed
+      FROM f JOIN stores st ON f.store_id = st.store_id WHERE st.opened_on < DATE '2020-01-01' GROUP BY 1, 2),
+c AS (SELECT st.state, year(c.counted_at) AS year, count(*) FILTER (WHERE c.quantity >= 0) AS counts_taken,
+             sum(c.quantity) FILTER (WHERE c.quantity >= 0) AS units_counted
+      FROM (SELECT DISTINCT * FROM stock_counts) c JOIN stores st ON c.store_id = st.store_id
+      WHERE st.opened_on < DATE '2020-01-01' GROUP BY 1, 2)
+SELECT coalesce(s.state, c.state) AS state, CAST(coalesce(s.year, c.year) AS INT) AS year,
+       CAST(s.net_revenue AS DECIMAL(38,4)) AS net_revenue, CAST(s.order_count AS BIGINT) AS order_count,
+       CAST(s.net_revenue AS DOUBLE) / s.order_count AS avg_order_value,
+       CAST(s.completed AS DECIMAL(38,4)) AS completed_revenue,
+       CAST(c.counts_taken AS BIGINT) AS counts_taken, CAST(c.units_counted AS BIGINT) AS units_counted
+FROM s FULL JOIN c ON s.state IS NOT DISTINCT FROM c.state AND s.year IS NOT DISTINCT FROM c.year
+"""
