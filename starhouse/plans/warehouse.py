@@ -261,8 +261,12 @@ def _header_keys(src: Source) -> DataFrame:
     return h
 
 
-def sales_fact(src: Source) -> DataFrame:
-    """One row per distinct line; lines without a header keep -1 keys."""
+def sales_fact(src: Source, keep_orphans: bool = True) -> DataFrame:
+    """One row per distinct line; lines without a header keep -1 keys.
+
+    With ``keep_orphans=False`` lines without a header are left out (they
+    wait in quarantine for their header instead).
+    """
     headers = _header_keys(src).select(
         "order_id",
         "customer_key",
@@ -275,7 +279,7 @@ def sales_fact(src: Source) -> DataFrame:
     )
     # Lines meet their header first, reusing the order_id partitioning of the
     # distinct lines; only then is the product reference checked.
-    placed = distinct_lines(src).join(headers, "order_id", "left")
+    placed = distinct_lines(src).join(headers, "order_id", "left" if keep_orphans else "inner")
     lines = reference_key(placed, "product_id", src["products"], "product_id", "product_key")
     unknown = F.lit(UNKNOWN_KEY)
     return lines.select(
