@@ -85,6 +85,15 @@ def table_path(location: str, table: str) -> str:
     return f"{location.rstrip('/')}/{table}.parquet"
 
 
+def table_glob(location: str, table: str) -> str:
+    """A glob naming exactly one table's Parquet file or folder, for streaming sources.
+
+    A file stream source needs a pattern rather than a single file path; the
+    braces match that one name and nothing else.
+    """
+    return f"{location.rstrip('/')}/{{{table}.parquet}}"
+
+
 @dataclass(frozen=True)
 class SchemaComparison:
     table_name: str

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from starhouse.functions.amounts import TOTAL, net_amount
 from starhouse.operators.changes import upsert_latest
-from starhouse.sources.catalog import declared_schema
+from starhouse.sources.catalog import declared_schema, table_glob
 from starhouse.sources.store import has_table, publish, read_published
 from starhouse.sources.workspace import new_run_id
 
@@ -67,7 +67,7 @@ def stream_sales_fact_load(spark: SparkSession, location: str) -> DataFrame:
     from starhouse.sources.workspace import run_folder
 
     root = run_folder(spark, "stream_sales_fact")
-    lines = stream_table(spark, f"{location.rstrip('/')}/order_lines*.parquet", "order_lines")
+    lines = stream_table(spark, table_glob(location, "order_lines"), "order_lines")
     return run_sales_fact_load(lines, Source(spark, location)["order_headers"], f"{root}/fact", f"{root}/_progress")
 
 
@@ -119,7 +119,7 @@ def stream_daily_store_revenue(spark: SparkSession, location: str) -> DataFrame:
 
     src = Source(spark, location)
     root = run_folder(spark, "stream_daily_revenue")
-    lines = stream_table(spark, f"{src.location}/order_lines*.parquet", "order_lines")
+    lines = stream_table(spark, table_glob(src.location, "order_lines"), "order_lines")
     return run_daily_store_revenue(lines, src["order_headers"], src["stores"], root, f"{root}/_progress")
 
 
@@ -153,7 +153,7 @@ def stream_stock_latest_state(spark: SparkSession, location: str) -> DataFrame:
     from starhouse.sources.workspace import run_folder
 
     root = run_folder(spark, "stream_stock_latest")
-    counts = stream_table(spark, f"{location.rstrip('/')}/stock_counts*.parquet", "stock_counts")
+    counts = stream_table(spark, table_glob(location, "stock_counts"), "stock_counts")
     return run_stock_latest_state(counts, root, f"{root}/_progress")
 
 
@@ -197,7 +197,7 @@ def stream_shopper_changes_upsert(spark: SparkSession, location: str) -> DataFra
 
     src = Source(spark, location)
     root = run_folder(spark, "stream_shoppers")
-    changes = stream_table(spark, f"{src.location}/shopper_updates*.parquet", "shopper_updates")
+    changes = stream_table(spark, table_glob(src.location, "shopper_updates"), "shopper_updates")
     return run_shopper_changes_upsert(changes, src["shoppers"], root, f"{root}/_progress")
 
 
