@@ -3,9 +3,10 @@
 Records and keys form a bipartite graph: a record links to each of its
 non-null keys. Labels start as the record id; each round a key takes the
 smallest label of its records and a record the smallest label of its keys,
-until no label changes. Only keys shared by two or more records take part, and
-each round is two grouped minimums and two equi-joins, so no group is ever
-collected and no pairs inside a group are formed. Each round's labels are
+until no label changes; each round also lets a record take the label of its
+label, so distances along long chains halve. Only keys shared by two or more
+records take part, and each round is grouped minimums and equi-joins, so no
+group is ever collected and no pairs inside a group are formed. Each round's labels are
 checkpointed to the shared folder, so the plan does not grow with the rounds.
 """
 
@@ -32,11 +33,17 @@ def connected_components(memberships: DataFrame, max_rounds: int = 100) -> DataF
     for _ in range(max_rounds):
         key_labels = links.join(labels, "node").groupBy("key").agg(F.min("label").alias("key_label"))
         proposed = links.join(key_labels, "key").groupBy("node").agg(F.min("key_label").alias("new_label"))
-        updated = (
-            labels.join(proposed, "node", "left")
-            .select("node", "label", F.least("label", F.coalesce("new_label", "label")).alias("new"))
-            .checkpoint(eager=True)
+        stepped = labels.join(proposed, "node", "left").select(
+            "node", F.least("label", F.coalesce("new_label", "label")).alias("label")
         )
+        # Shortcut: a label is itself a node, so take that node's label too.
+        # Distances along long chains then halve each round.
+        a, b = stepped.alias("a"), stepped.alias("b")
+        jumped = a.join(b, F.col("a.label") == F.col("b.node"), "left").select(
+            F.col("a.node").alias("node"),
+            F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label"))).alias("new"),
+        )
+        updated = labels.join(jumped, "node").select("node", "label", "new").checkpoint(eager=True)
         changed = updated.where(F.col("new") < F.col("label")).limit(1).count()
         labels = updated.select("node", F.col("new").alias("label"))
         if changed == 0:
