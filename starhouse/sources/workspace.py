@@ -9,6 +9,7 @@ test or a laptop) gets a fresh temporary folder instead.
 from __future__ import annotations
 
 import tempfile
+import threading
 import time
 import uuid
 
@@ -40,9 +41,23 @@ def shared_root(spark: SparkSession) -> str:
     return _LOCAL_FALLBACK[key]
 
 
+_last_micros = 0
+_clock = threading.Lock()
+
+
 def new_run_id() -> str:
-    """A run id that sorts by start time and never repeats."""
-    return time.strftime("%Y%m%dT%H%M%S", time.gmtime()) + "-" + uuid.uuid4().hex[:12]
+    """A run id that sorts by creation time and never repeats.
+
+    Microsecond stamps, strictly increasing within the process even when two
+    ids are taken in the same microsecond or the clock steps back, so the
+    newest version of a table is always the one that sorts last.
+    """
+    global _last_micros
+    with _clock:
+        _last_micros = max(_last_micros + 1, time.time_ns() // 1000)
+        stamp = _last_micros
+    seconds, micros = divmod(stamp, 1_000_000)
+    return f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime(seconds))}.{micros:06d}-{uuid.uuid4().hex[:8]}"
 
 
 def run_folder(spark: SparkSession, purpose: str) -> str:

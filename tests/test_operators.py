@@ -142,3 +142,20 @@ def test_conform_columns_casts_defaults_and_reports(spark):
     assert (out[1].quantity, out[1].rate, out[1].code, out[1].errors) == (12, 1.5, "none", [])
     assert (out[2].quantity, out[2].rate, out[2].code, out[2].errors) == (0, None, "b", ["quantity"])
     assert (out[3].quantity, out[3].rate, out[3].code, out[3].errors) == (0, None, "none", [])
+
+
+def test_run_ids_sort_in_creation_order():
+    from starhouse.sources.workspace import new_run_id
+
+    ids = [new_run_id() for _ in range(1000)]
+    assert ids == sorted(ids) and len(set(ids)) == len(ids)
+
+
+def test_newest_version_wins_even_within_one_second(spark, tmp_path):
+    from starhouse.sources.store import latest_paths, publish, read_published
+
+    root = str(tmp_path)
+    for i in range(5):
+        publish(spark.createDataFrame([(i,)], "v int"), root, "t")
+    assert read_published(spark, root, "t").first().v == 4
+    assert latest_paths(spark, root)["t"].endswith(read_published(spark, root, "t").inputFiles()[0].split("/")[-2])
