@@ -537,3 +537,42 @@ SELECT y AS "Year", store_name AS "Store", format('{:,}', n) AS "Lines", format(
        format('{:,.2f}', CAST(rev AS DOUBLE) / o) AS "Average order value"
 FROM g
 """
+
+
+def store_sales_since_opening(spark: SparkSession, location: str) -> DataFrame:
+    """Monthly net revenue and orders of each store by months since it opened, to compare ramp-ups.
+
+    Orders are rolled up per store and month first; the store list (one row
+    per store) then supplies the opening month; orders of store ids not in the
+    list have no opening date and are left out. Months before opening, from
+    orders keyed against a store before its recorded opening, are kept with a
+    negative offset so no revenue is hidden.
+    """
+    from starhouse.functions.dates import month_index
+
+    src = Source(spark, location)
+    orders = orders_with_header(src, ["store_id", "order_date"])
+    monthly = orders.groupBy("store_id", month_index("order_date").alias("m")).agg(
+        F.count(F.lit(1)).alias("order_count"), total("net_amount").alias("net_revenue")
+    )
+    stores = src["stores"].select("store_id", "store_name", month_index("opened_on").alias("open_m"))
+    return monthly.join(stores, "store_id").select(
+        "store_id",
+        "store_name",
+        (F.col("m") - F.col("open_m")).cast("int").alias("months_since_opening"),
+        "order_count",
+        "net_revenue",
+    )
+
+
+STORE_SALES_SINCE_OPENING_SQL = """
+WITH l AS (SELECT DISTINCT * FROM order_lines),
+x AS (SELECT h.store_id, year(h.order_date) * 12 + month(h.order_date) - 1 AS m, l.order_id,
+             l.quantity * l.list_price * (1 - coalesce(l.discount, 0)) AS net
+      FROM l JOIN order_headers h ON l.order_id = h.order_id)
+SELECT x.store_id, s.store_name,
+       CAST(x.m - (year(s.opened_on) * 12 + month(s.opened_on) - 1) AS INT) AS months_since_opening,
+       CAST(count(DISTINCT x.order_id) AS BIGINT) AS order_count, CAST(sum(x.net) AS DECIMAL(38,4)) AS net_revenue
+FROM x JOIN stores s ON x.store_id = s.store_id
+GROUP BY x.store_id, s.store_name, x.m, s.opened_on
+"""

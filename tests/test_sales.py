@@ -80,6 +80,12 @@ CASES = {
         ["store_id", "year", "month"],
         "store_id int, year int, month int, shipped_orders bigint, late_orders bigint, late_rate double",
     ),
+    "store_sales_since_opening": (
+        sales.store_sales_since_opening,
+        sales.STORE_SALES_SINCE_OPENING_SQL,
+        ["store_id", "months_since_opening"],
+        "store_id int, store_name string, months_since_opening int, order_count bigint, net_revenue decimal(38,4)",
+    ),
     "order_backlog_month_end": (
         sales.order_backlog_month_end,
         sales.ORDER_BACKLOG_MONTH_END_SQL,
