@@ -7,7 +7,7 @@ import numpy as np
 _BITS = np.uint64(21)
 _LOW = np.uint64((1 << 21) - 1)
 #: The longest byte string that one suffix array takes.
-MOST_BYTES = (1 << 21) - 2
+MOST_BYTES = (1 << 21) - 8
 _FIRST = 5
 
 
@@ -36,20 +36,21 @@ def suffix_array(data: np.ndarray, depth: int) -> np.ndarray:
     order = (keys & _LOW).astype(np.int64)
     slots = np.arange(n)
     parts = keys >> _BITS
-    rank = np.zeros(n + 1, np.int64)  # from 1; 0 stands for the end
+    # Of two suffixes that look alike for lack of bytes, the shorter comes first.
+    rank = np.concatenate([np.zeros(n, np.int64), np.arange(_FIRST - 1, -1, -1)])
     done = _FIRST
     while True:
         new = np.ones(len(parts), bool)
         new[1:] = parts[1:] != parts[:-1]
         heads = np.maximum.accumulate(np.where(new, slots, 0))
-        rank[order[slots]] = heads + 1
+        rank[order[slots]] = heads + _FIRST
         tied = ~new
         tied[:-1] |= ~new[1:]
         slots, heads = slots[tied], heads[tied]
         if done >= depth or not len(slots):
             return order
         at = order[slots]
-        following = rank[np.minimum(at + done, n)]
+        following = rank[np.minimum(at + done, n + _FIRST - 1)]
         keys = (heads.astype(np.uint64) << (_BITS + _BITS)) | (following.astype(np.uint64) << _BITS) | at.astype(np.uint64)
         keys.sort()
         order[slots] = (keys & _LOW).astype(np.int64)
