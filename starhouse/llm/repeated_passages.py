@@ -20,6 +20,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,48 +41,81 @@ _SHARD = 3 << 18
 def repeated_passages(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = LENGTH
 ) -> DataFrame:
-    """Find and cut every byte covered by a string of ``length`` bytes that occurs again.
+    """Find every byte covered by a string of ``length`` bytes that occurs again.
 
     Returns one row per row of ``docs``: the id, ``n_bytes``, ``n_removed``,
-    ``n_spans`` (maximal removed runs), ``kept_sha256`` and ``kept`` (the bytes that
-    are left, concatenated; null where nothing was removed). All strings are judged
-    on the input. A null text counts as empty. Texts shorter than ``length`` bytes
+    ``n_spans`` (maximal removed runs) and ``kept_sha256`` (of the bytes that are
+    left, concatenated). All strings are judged on the input. A null text counts as empty. Texts shorter than ``length`` bytes
     lose nothing. Rows may repeat ids or have none; each row counts as an
     occurrence of its text.
     """
-    rows = docs.select(
-        F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text")
-    ).select("id", "text", F.xxhash64("text").alias("t1"), F.xxhash64(F.lit(1), "text").alias("t2"))
-    text = ["t1", "t2"]
-    copied = saved(
-        rows.where(F.length("text") >= length)
-        .groupBy(*text)
-        .agg(F.count(F.lit(1)).alias("copies"), F.min("id").alias("first"))
-        .where("copies > 1"),
-        "passages-copied",
-    )
-    spans, suspects = _spans(rows, copied, length)
-    changed = saved(
-        suspects.select(*text, "text").join(spans, text).mapInArrow(_without_spans, _CHANGED).dropDuplicates(text),
-        "passages-changed",
-    )
-    facts = rows.select("id", *text, F.length("text").alias("n_bytes"), F.sha2("text", 256).alias("sha"))
-    gone = F.col("copies").isNotNull()
-    empty = F.lit(b"")
+    rows = _rows(docs, id_col, text_col)
+    copied, changed = _judged(rows, length)
+    facts = rows.select("id", "t1", "t2", F.length("text").alias("n_bytes"), F.sha2("text", 256).alias("sha"))
+    gone, empty = F.col("copies").isNotNull(), F.lit(b"")
     return (
-        facts.join(copied.select(*text, "copies"), text, "left")
-        .join(changed, text, "left")
+        facts.join(copied, ["t1", "t2"], "left")
+        .join(changed, ["t1", "t2"], "left")
         .select(
             F.col("id").alias(id_col),
             F.col("n_bytes").cast("long").alias("n_bytes"),
             F.when(gone, F.col("n_bytes")).otherwise(F.coalesce("n_removed", F.lit(0))).cast("long").alias("n_removed"),
             F.when(gone, F.lit(1)).otherwise(F.coalesce("n_spans", F.lit(0))).cast("long").alias("n_spans"),
             F.when(gone, F.sha2(empty, 256)).otherwise(F.coalesce(F.sha2("kept", 256), "sha")).alias("kept_sha256"),
-            F.when(gone, empty).otherwise(F.col("kept")).alias("kept"),
         )
     )
 
 
+def without_repeated_passages(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = LENGTH
+) -> DataFrame:
+    """The rows of ``docs`` with all their columns, repeated strings cut out of the text.
+
+    Characters that are cut in the middle go as a whole. Texts that lose nothing,
+    null ones too, stay as they are.
+    """
+    copied, changed = _judged(_rows(docs, id_col, text_col), length)
+    # Names that no column of a caller has.
+    copied = copied.select(F.col("t1").alias("_c1"), F.col("t2").alias("_c2"), F.lit("").alias("_copied"))
+    changed = changed.select(F.col("t1").alias("_p1"), F.col("t2").alias("_p2"), F.col("kept").alias("_kept"))
+    data = docs[text_col].cast("binary")
+    t1, t2 = F.xxhash64(data), F.xxhash64(F.lit(1), data)
+    joined = docs.join(copied, (t1 == F.col("_c1")) & (t2 == F.col("_c2")), "left").join(
+        changed, (t1 == F.col("_p1")) & (t2 == F.col("_p2")), "left"
+    )
+    text = F.coalesce("_copied", _readable("_kept"), docs[text_col])
+    return joined.select(*(text.alias(c) if c == text_col else docs[c] for c in docs.columns))
+
+
+@F.pandas_udf("string")
+def _readable(data: pd.Series) -> pd.Series:
+    return data.map(lambda x: None if x is None else bytes(x).decode("utf-8", "ignore"))
+
+
+def _rows(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """Ids and texts as bytes, with two fingerprints that name each text."""
+    text = F.coalesce(F.col(text_col), F.lit("")).cast("binary")
+    return docs.select(F.col(id_col).alias("id"), text.alias("text")).select(
+        "id", "text", F.xxhash64("text").alias("t1"), F.xxhash64(F.lit(1), "text").alias("t2")
+    )
+
+
+def _judged(rows: DataFrame, length: int) -> tuple[DataFrame, DataFrame]:
+    """Texts that occur as a whole again, which lose everything, and what others lose."""
+    text = ["t1", "t2"]
+    copied = saved(
+        rows.where(F.length("text") >= length)
+        .groupBy(*text)
+        .agg(F.count(F.lit(1)).alias("copies"), F.min("id").alias("first"))
+        .where("copies > 1"),
+        "passages-copied",
+    )
+    spans, suspects = _spans(rows, copied, length)
+    parts = suspects.select(*text, "text").join(spans, text)
+    changed = parts.join(copied, text, "left_anti").mapInArrow(_without_spans, _CHANGED)
+    return copied.select(*text, "copies"), saved(changed, "passages-changed")
+
+
 _CHANGED = "t1 long, t2 long, n_removed long, n_spans long, kept binary"
 
 
@@ -339,4 +373,4 @@ def _without_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 def remove_repeated_passages(spark: SparkSession, location: str) -> DataFrame:
     """What is left of each document without strings of 200 bytes that occur again anywhere."""
-    return repeated_passages(table(spark, location, "documents")).drop("kept")
+    return repeated_passages(table(spark, location, "documents"))
