@@ -24,6 +24,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from starhouse.llm.shingles import mix
 from starhouse.llm.storage import saved, table
@@ -87,7 +88,7 @@ def without_repeated_passages(
     return joined.select(*(text.alias(c) if c == text_col else docs[c] for c in docs.columns))
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def _readable(data: pd.Series) -> pd.Series:
     return data.map(lambda x: None if x is None else bytes(x).decode("utf-8", "ignore"))
 
