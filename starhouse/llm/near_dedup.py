@@ -54,7 +54,7 @@ def near_duplicates(
     keys = _tensored(first.select("node", "left", "right").dropDuplicates(["node"]))
 
     def fetch(nodes: DataFrame) -> DataFrame:
-        return rows.join(nodes, F.col("id") == F.col("node")).select("node", "text").mapInArrow(_sets, "node long, shingles binary")
+        return rows.join(nodes, F.col("id") == F.col("node")).select("node", "text").mapInArrow(_sets, "node long, shingles array<long>")
 
     found = components_in_buckets(keys, fetch, percent)
     classes = alike.join(found, "node", "left").select("set_id", F.coalesce("component", "node").alias("component"))
@@ -117,8 +117,8 @@ def _sketches(rows: DataFrame, halves: int, half_width: int) -> DataFrame:
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found = [x.tobytes() for x in shingles.shingle_sets(x.as_py() for x in batch.column(1))]
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.binary())], names=["node", "shingles"])
+        found = [x.view(np.int64) for x in shingles.shingle_sets(x.as_py() for x in batch.column(1))]
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.int64()))], names=["node", "shingles"])
 
 
 def find_near_duplicates(spark: SparkSession, location: str) -> DataFrame:

@@ -130,18 +130,20 @@ def _spans(rows: DataFrame, copied: DataFrame, length: int) -> tuple[DataFrame,
     anchors = saved(
         rows.where(F.length("text") >= length)
         .select(*text, "id", "text")
-        .mapInArrow(_anchors(length), f"t1 long, t2 long, id {rows.schema['id'].dataType.simpleString()}, anchor array<long>, start array<int>, stop array<int>"),
+        .mapInArrow(_anchors(length), f"t1 long, t2 long, id {rows.schema['id'].dataType.simpleString()}, anchor array<long>, start array<int>, stop array<int>")
+        .withColumn("row", F.monotonically_increasing_id()),
         "passages-anchors",
     )
     single = anchors.join(copied, text, "left").where("copies is null or id <=> first")
-    each = single.select(*text, "id", F.explode(F.arrays_zip("anchor", "start", "stop")).alias("a")).select(
-        *text, "id", "a.*"
-    )
+    each = single.select("row", F.explode(F.arrays_zip("anchor", "start", "stop")).alias("a")).select("row", "a.*")
     shared = each.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
     runs = (
         each.join(saved(shared, "passages-shared"), "anchor")
-        .groupBy(*text, "id")
-        .agg(F.collect_set(F.struct("start", "stop", "anchor")).alias("runs"))
+        .groupBy("row")
+        .agg(F.collect_list(F.struct("start", "stop", "anchor")).alias("runs"))
+        .join(anchors.select("row", "t1", "t2", "id"), "row")
+        .groupBy(*text, "id")  # rows that repeat an id and a text, and parts of very long texts
+        .agg(F.array_distinct(F.flatten(F.collect_list("runs"))).alias("runs"))
         .select(F.col("t1").alias("r1"), F.col("t2").alias("r2"), F.col("id").alias("run_id"), "runs")
     )
     same = (F.col("t1") == F.col("r1")) & (F.col("t2") == F.col("r2")) & F.col("id").eqNullSafe(F.col("run_id"))

@@ -2,9 +2,10 @@
 
 Testing every pair of a bucket grows with the square of its size. Here each
 bucket first tests its members against one of them, and the links found join
-members into components. Only pairs that share a bucket but not yet a component
-are tested after that, so a bucket of a thousand near copies costs about a
-thousand tests, and no link between components is lost.
+members into components. Members left over are tested against another one. What a
+bucket still holds in several components is then joined by rare shingles, of which
+similar sets must share one, and all pairs that do are tested. So a bucket of a
+thousand near copies costs a few thousand tests, and no link is lost.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starhouse.llm.storage import saved
@@ -21,6 +22,8 @@ from starhouse.operators.graph import connected_components
 
 #: Two sets are similar when 100 times their intersection is at least this many times their union.
 SIMILAR_PERCENT = 75
+#: How often members outside a bucket's main component are tested against one inside before all are.
+_TURNS = 2
 
 
 def components_in_buckets(
@@ -30,7 +33,7 @@ def components_in_buckets(
 
     ``keys`` has a row ``node, key`` for each set and bucket; ``fetch`` takes a
     table of distinct ``node`` values and returns ``node, shingles`` with the whole
-    sorted set as 64-bit integers in one binary value. Returns ``node, component``
+    set as an array of distinct 64-bit hashes. Returns ``node, component``
     for sets linked with another one; the component is its smallest node.
     """
     members = _members(keys)
@@ -41,9 +44,23 @@ def components_in_buckets(
     )
     links = saved(_similar(tested, sets, percent), "similar-links")
     found = _components(links)
-    rest = saved(_pairs_across(members, found).join(tested, ["a", "b"], "left_anti"), "similar-pairs")
-    more = saved(_similar(rest, sets, percent), "similar-links")
-    return found if more.isEmpty() else _components(links.unionByName(more))
+    for turn in range(_TURNS + 1):
+        mixed = _mixed(members, found)
+        if mixed.isEmpty():
+            break
+        if turn < _TURNS:
+            pairs = _with_one(mixed, turn)
+        else:
+            rare = _rare_shingles(mixed.select("node").distinct(), sets, percent)
+            sizes = sets.select("node", F.size("shingles").alias("n"))
+            pairs = _with_all(saved(_mixed(_members(rare), found).join(sizes, "node"), "similar-sized"), percent)
+        pairs = saved(pairs.join(tested, ["a", "b"], "left_anti"), "similar-pairs")
+        more = saved(_similar(pairs, sets, percent), "similar-links")
+        if not more.isEmpty():
+            links = links.unionByName(more)
+            found = _components(links)
+        tested = tested.unionByName(pairs)
+    return found
 
 
 def _members(keys: DataFrame) -> DataFrame:
@@ -71,18 +88,16 @@ def _components(links: DataFrame) -> DataFrame:
     return connected_components(links.select(F.explode(F.array("a", "b")).alias("node"), edge))
 
 
-def _pairs_across(members: DataFrame, found: DataFrame) -> DataFrame:
-    """Pairs of one bucket's members that are in different components.
+def _mixed(members: DataFrame, found: DataFrame) -> DataFrame:
+    """``key, node, component, main`` of buckets whose members are in several components.
 
-    Members of the bucket's largest component meet only the members outside it.
+    ``main`` is the component with most members in the bucket.
     """
     labelled = saved(
-        members.join(found, "node", "left").select(
-            "key", "node", F.coalesce("component", "node").alias("component")
-        ),
+        members.join(found, "node", "left").select("key", "node", F.coalesce("component", "node").alias("component")),
         "similar-labels",
     )
-    mixed = (
+    several = (
         labelled.groupBy("key", "component")
         .agg(F.count(F.lit(1)).alias("n"))
         .groupBy("key")
@@ -90,16 +105,56 @@ def _pairs_across(members: DataFrame, found: DataFrame) -> DataFrame:
         .where("parts > 1")
         .select("key", F.col("main.component").alias("main"))
     )
-    inside = saved(labelled.join(saved(mixed, "similar-mixed"), "key"), "similar-mixed")
-    few, all_ = inside.where("component <> main").alias("f"), inside.alias("m")
+    return saved(labelled.join(saved(several, "similar-several"), "key"), "similar-mixed")
+
+
+def _pair(a: str, b: str) -> list[Column]:
+    return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
+
+
+def _with_one(mixed: DataFrame, turn: int) -> DataFrame:
+    """Each member outside its bucket's main component with one member inside, another one each turn."""
+    drawn = F.when(F.col("component") == F.col("main"), F.struct(F.xxhash64(F.lit(turn), "node"), "node"))
+    centers = mixed.groupBy("key").agg(F.min(drawn).getField("node").alias("center"))
+    outside = mixed.where("component <> main").join(saved(centers, "similar-centers"), "key")
+    return outside.select(*_pair("node", "center")).distinct()
+
+
+def _with_all(mixed: DataFrame, percent: int) -> DataFrame:
+    """All pairs of one bucket's members that are in different components and near enough in size."""
+    few, every = mixed.where("component <> main").alias("f"), mixed.alias("m")
     across = (
         (F.col("f.key") == F.col("m.key"))
         & (F.col("f.component") != F.col("m.component"))
         & ((F.col("m.component") == F.col("m.main")) | (F.col("f.node") < F.col("m.node")))
+        & (100 * F.least("f.n", "m.n") >= percent * F.greatest("f.n", "m.n"))
+    )
+    return few.join(every, across).select(*_pair("f.node", "m.node")).distinct()
+
+
+def _rare_shingles(nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``node, key`` for the rarest shingles of each set, so many that similar sets share one.
+
+    Of n shingles in any common order, similar sets share one of the first
+    n - ceil(n * percent / 100) + 1. With the rarest first, copies with many changes
+    each have little in common there and need no test of each with each.
+    """
+    each = saved(
+        sets.join(nodes, "node").select("node", F.size("shingles").alias("n"), F.explode("shingles").alias("key")),
+        "similar-shingles",
+    )
+    times = saved(each.groupBy("key").agg(F.count(F.lit(1)).alias("times")).where("times > 1"), "similar-times")
+    order = F.sort_array(F.collect_list(F.struct("times", "key")))  # one set's shingles
+    first = F.max("n") - F.ceil(F.max("n") * percent / 100).cast("int") + 1
+    alone = F.max("n") - F.count(F.lit(1)).cast("int")  # they come before all others
+    return (
+        each.join(times, "key")
+        .groupBy("node")
+        .agg(order.alias("order"), (first - alone).alias("first"))
+        .where("first > 0")
+        .select("node", F.explode(F.slice("order", F.lit(1), F.col("first"))).alias("at"))
+        .select("node", "at.key")
     )
-    return few.join(all_, across).select(
-        F.least("f.node", "m.node").alias("a"), F.greatest("f.node", "m.node").alias("b")
-    ).distinct()
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -108,13 +163,13 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = [
-                similar(np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64), percent)
+                similar(x.values.to_numpy(), y.values.to_numpy(), percent)
                 for x, y in zip(batch.column(2), batch.column(3), strict=True)
             ]
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    first = sets.select(F.col("node").alias("a"), F.col("shingles").alias("x"), F.length("shingles").alias("nx"))
-    second = sets.select(F.col("node").alias("b"), F.col("shingles").alias("y"), F.length("shingles").alias("ny"))
+    first = sets.select(F.col("node").alias("a"), F.col("shingles").alias("x"), F.size("shingles").alias("nx"))
+    second = sets.select(F.col("node").alias("b"), F.col("shingles").alias("y"), F.size("shingles").alias("ny"))
     sized = pairs.join(first.select("a", "nx"), "a").join(second.select("b", "ny"), "b")
     # The union is at least the larger set, the intersection at most the smaller one.
     able = sized.where(100 * F.least("nx", "ny") >= percent * F.greatest("nx", "ny")).select("a", "b")
@@ -122,7 +177,7 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def similar(x: np.ndarray, y: np.ndarray, percent: int = SIMILAR_PERCENT) -> bool:
-    """Whether two sorted sets of distinct integers have the given Jaccard similarity."""
+    """Whether two sets of distinct integers have the given Jaccard similarity."""
     if 100 * min(len(x), len(y)) < percent * max(len(x), len(y)):
         return False
     both = np.concatenate([x, y])

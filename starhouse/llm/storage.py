@@ -14,7 +14,7 @@ def saved(df: DataFrame, purpose: str) -> DataFrame:
     computed them, and a plan that uses them twice does not compute them twice.
     """
     folder = run_folder(df.sparkSession, purpose)
-    df.write.parquet(folder)
+    df.write.option("compression", "zstd").parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
