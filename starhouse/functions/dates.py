@@ -19,21 +19,7 @@ def date_key(c: str | Column, unknown: int | None = UNKNOWN_KEY) -> Column:
     return key if unknown is None else F.coalesce(key, F.lit(unknown))
 
 
-def month_start(c: str | Column) -> Column:
-    return F.trunc(_col(c), "month")
-
-
 def month_index(c: str | Column) -> Column:
     """Months since year 0: consecutive months differ by one."""
     d = _col(c)
     return F.year(d) * 12 + F.month(d) - 1
-
-
-def month_ends(first: str, last: str) -> Column:
-    """Array of month-end dates from the month of ``first`` to that of ``last`` (ISO strings)."""
-    return F.transform(
-        F.sequence(F.trunc(F.lit(first).cast("date"), "month"),
-                   F.trunc(F.lit(last).cast("date"), "month"),
-                   F.expr("interval 1 month")),
-        lambda m: F.last_day(m),
-    )

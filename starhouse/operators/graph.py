@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from starhouse.sources.workspace import shared_root
 
 
-def connected_components(memberships: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(memberships: DataFrame) -> DataFrame:
     """Components of records linked by shared keys.
 
     ``memberships`` has columns ``node`` (a comparable record id) and ``key``
@@ -30,7 +30,7 @@ def connected_components(memberships: DataFrame, max_rounds: int = 100) -> DataF
     shared = links.groupBy("key").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("key")
     links = links.join(shared, "key", "left_semi").checkpoint(eager=True)
     labels = links.select("node").distinct().withColumn("label", F.col("node")).checkpoint(eager=True)
-    for _ in range(max_rounds):
+    while True:
         key_labels = links.join(labels, "node").groupBy("key").agg(F.min("label").alias("key_label"))
         proposed = links.join(key_labels, "key").groupBy("node").agg(F.min("key_label").alias("new_label"))
         stepped = labels.join(proposed, "node", "left").select(
@@ -47,7 +47,4 @@ def connected_components(memberships: DataFrame, max_rounds: int = 100) -> DataF
         changed = updated.where(F.col("new") < F.col("label")).limit(1).count()
         labels = updated.select("node", F.col("new").alias("label"))
         if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not settle within {max_rounds} rounds")
-    return labels.withColumnRenamed("label", "component")
+            return labels.withColumnRenamed("label", "component")

@@ -334,13 +334,6 @@ def containment(child: DataFrame, child_col: str, parent: DataFrame, parent_col:
     )
 
 
-def first_column_keys(tables: dict[str, DataFrame]) -> DataFrame:
-    """Per table: table_name, key_column (its first column), is_unique_key (no null, no repeat)."""
-    return key_checks(tables, [(t, (df.columns[0],)) for t, df in tables.items()]).select(
-        "table_name", F.col("key_columns").alias("key_column"), F.col("is_key").alias("is_unique_key")
-    )
-
-
 def foreign_key_candidates(
     tables: dict[str, DataFrame], extra_edges: list[tuple[str, str, str, str]] = ()
 ) -> list[tuple[str, str, str, str]]:

@@ -83,7 +83,7 @@ def global_rank(
     # One row per range: bounded by the number of shuffle partitions.
     return (
         ranked.join(F.broadcast(offsets), "_range")
-        .withColumn(rank_col, (F.col("_n_before") + F.col("_r")).cast("int"))
+        .withColumn(rank_col, F.col("_n_before") + F.col("_r"))
         .withColumn(running_col, F.col("_v_before") + F.col("_s"))
         .drop("_range", "_n_before", "_v_before", "_r", "_s")
     )

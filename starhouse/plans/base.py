@@ -27,16 +27,6 @@ def distinct_lines(src: Source) -> DataFrame:
     )
 
 
-def lines_with_header(src: Source, header_cols: list[str], how: str = "inner") -> DataFrame:
-    """Distinct lines joined to the listed header columns of their order.
-
-    ``how="inner"`` keeps lines with a header; ``how="left"`` keeps every line
-    and leaves header columns null for lines whose order has no header.
-    """
-    cols = ["order_id"] + [c for c in header_cols if c != "order_id"]
-    return distinct_lines(src).join(src["order_headers"].select(*cols), "order_id", how)
-
-
 def order_rollup(src: Source) -> DataFrame:
     """One row per order_id on lines; stays partitioned by order_id."""
     return distinct_lines(src).groupBy("order_id").agg(

@@ -167,7 +167,7 @@ def abc_product_classification(spark: SparkSession, location: str) -> DataFrame:
     return ranked.select(
         "product_id",
         "net_revenue",
-        "rank",
+        F.col("rank").cast("int").alias("rank"),
         share.alias("cumulative_share"),
         F.when(share <= 0.8, "A").when(share <= 0.95, "B").otherwise("C").alias("abc_class"),
     )
@@ -205,7 +205,7 @@ def staff_revenue_hierarchy_rollup(spark: SparkSession, location: str) -> DataFr
     members = staff.join(own, "staff_id", "left").select(
         "staff_id", F.coalesce("own", F.lit(0)).cast(TOTAL).alias("own_revenue")
     )
-    pairs = ancestor_pairs(staff, "staff_id", "manager_id").where("ancestor_is_member")
+    pairs = ancestor_pairs(staff, "staff_id", "manager_id").where("ancestor_is_member and ancestor <> node")
     below = (
         pairs.join(members.withColumnRenamed("staff_id", "node"), "node")
         .groupBy(F.col("ancestor").alias("staff_id"))

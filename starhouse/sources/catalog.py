@@ -56,17 +56,6 @@ DECLARED_SCHEMAS: dict[str, str] = {
 
 SOURCE_TABLES: tuple[str, ...] = tuple(DECLARED_SCHEMAS)
 
-# Tables the warehouse is loaded from (the change feed is applied separately).
-WAREHOUSE_INPUTS: tuple[str, ...] = tuple(t for t in SOURCE_TABLES if t != "shopper_updates")
-
-# Columns whose repeated values mark exact re-deliveries of one row.
-DELIVERY_KEYS: dict[str, tuple[str, ...]] = {
-    "order_lines": ("order_id", "item_id"),
-    "stock_counts": ("count_id",),
-    "shopper_updates": ("change_seq",),
-}
-
-
 class SchemaDriftError(ValueError):
     """A stored table does not match its declared schema."""
 
