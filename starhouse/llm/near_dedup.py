@@ -51,7 +51,7 @@ def near_duplicates(
         "near-dedup-classes",
     )
     first = alike.join(sketches.withColumnRenamed("set_id", "own"), [F.col("node") == F.col("id"), F.col("set_id") == F.col("own")])
-    keys = _tensored(first.select("node", "left", "right").dropDuplicates(["node"]))
+    keys = saved(_tensored(first.select("node", "left", "right").dropDuplicates(["node"])), "near-dedup-keys")
 
     def fetch(nodes: DataFrame) -> DataFrame:
         return rows.join(nodes, F.col("id") == F.col("node")).select("node", "text").mapInArrow(_sets, "node long, shingles array<long>")

@@ -65,7 +65,9 @@ def components_in_buckets(
 
 def _members(keys: DataFrame) -> DataFrame:
     """``key, node, center`` of buckets with several members, one bucket for each distinct membership."""
-    keys = saved(keys.distinct(), "similar-keys")
+    # Most keys have one node. They go before anything else is computed for a key.
+    shared = keys.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key")
+    keys = saved(keys.join(saved(shared, "similar-shared"), "key").select("node", "key"), "similar-keys")
     buckets = (
         keys.groupBy("key")
         .agg(
