@@ -54,7 +54,7 @@ def near_duplicates(
     keys = saved(_tensored(first.select("node", "left", "right").dropDuplicates(["node"])), "near-dedup-keys")
 
     def fetch(nodes: DataFrame) -> DataFrame:
-        return rows.join(nodes, F.col("id") == F.col("node")).select("node", "text").mapInArrow(_sets, "node long, shingles array<long>")
+        return rows.join(nodes, F.col("id") == F.col("node")).select("node", "text")
 
     found = components_in_buckets(keys, fetch, percent)
     classes = alike.join(found, "node", "left").select("set_id", F.coalesce("component", "node").alias("component"))
@@ -115,12 +115,6 @@ def _sketches(rows: DataFrame, halves: int, half_width: int) -> DataFrame:
     return rows.mapInArrow(sketch, "id long, n long, set_id binary, left array<long>, right array<long>")
 
 
-def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        found = [x.view(np.int64) for x in shingles.shingle_sets(x.as_py() for x in batch.column(1))]
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.int64()))], names=["node", "shingles"])
-
-
 def find_near_duplicates(spark: SparkSession, location: str) -> DataFrame:
     """Near-duplicate groups among all documents."""
     return near_duplicates(table(spark, location, "documents"))

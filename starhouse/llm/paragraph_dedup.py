@@ -57,7 +57,7 @@ def repeated_paragraphs(
 
     def fetch(wanted: DataFrame) -> DataFrame:
         places = nodes.join(wanted, "node").select("node", F.col("first.id").alias("id"), F.col("first.line").alias("line"))
-        return lines.join(places, ["id", "line"]).select("node", "text").dropDuplicates(["node"]).mapInArrow(_sets, "node long, shingles array<long>")
+        return lines.join(places, ["id", "line"]).select("node", "text").dropDuplicates(["node"])
 
     clusters = components_in_buckets(keys, fetch, percent)
     named = saved(nodes.join(clusters, "node", "left").select("set_id", F.coalesce("component", "node").alias("cluster_id")), "paragraph-clusters")
@@ -89,12 +89,6 @@ def _sketches(bands: int, least_words: int):
     return sketch
 
 
-def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        found = [x.view(np.int64) for x in shingles.shingle_sets(batch.column(1).to_pylist())]
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.int64()))], names=["node", "shingles"])
-
-
 def find_repeated_paragraphs(spark: SparkSession, location: str) -> DataFrame:
     """Clusters of repeated paragraphs among all documents."""
     return repeated_paragraphs(table(spark, location, "documents"))

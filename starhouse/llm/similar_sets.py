@@ -6,17 +6,25 @@ members into components. Members left over are tested against another one. What
 bucket still holds in several components is then joined by rare shingles, of which
 similar sets must share one, and all pairs that do are tested. So a bucket of a
 thousand near copies costs a few thousand tests, and no link is lost.
+
+Each set has a signature of 512 bits: whether it holds an odd number of shingles of
+each of 512 classes. Every bit in which two signatures differ stands for at least one
+shingle that only one of the sets has. Pairs with too many of these are ruled out
+before their whole sets are fetched.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starhouse.llm import shingles
 from starhouse.llm.storage import saved
 from starhouse.operators.graph import connected_components
 
@@ -24,6 +32,8 @@ from starhouse.operators.graph import connected_components
 SIMILAR_PERCENT = 75
 #: How often members outside a bucket's main component are tested against one inside before all are.
 _TURNS = 2
+#: 64-bit words of a signature.
+_SIGNATURE = 8
 
 
 def components_in_buckets(
@@ -32,12 +42,12 @@ def components_in_buckets(
     """Connect all similar sets that share a bucket.
 
     ``keys`` has a row ``node, key`` for each set and bucket; ``fetch`` takes a
-    table of distinct ``node`` values and returns ``node, shingles`` with the whole
-    set as an array of distinct 64-bit hashes. Returns ``node, component``
+    table of distinct ``node`` values and returns ``node, text`` with the whole text
+    that the set comes from. Returns ``node, component``
     for sets linked with another one; the component is its smallest node.
     """
     members = _members(keys)
-    sets = saved(fetch(members.select("node").distinct()), "similar-sets")
+    sets = saved(fetch(members.select("node").distinct()).mapInArrow(_sets, _SETS), "similar-sets")
     tested = saved(
         members.where("node <> center").select(F.col("center").alias("a"), F.col("node").alias("b")).distinct(),
         "similar-pairs",
@@ -52,7 +62,7 @@ def components_in_buckets(
             pairs = _with_one(mixed, turn)
         else:
             rare = _rare_shingles(mixed.select("node").distinct(), sets, percent)
-            sizes = sets.select("node", F.size("shingles").alias("n"))
+            sizes = sets.select("node", "n", "signature")
             pairs = _with_all(saved(_mixed(_members(rare), found).join(sizes, "node"), "similar-sized"), percent)
         pairs = saved(pairs.join(tested, ["a", "b"], "left_anti"), "similar-pairs")
         more = saved(_similar(pairs, sets, percent), "similar-links")
@@ -63,6 +73,38 @@ def components_in_buckets(
     return found
 
 
+_SETS = "node long, n int, signature array<long>, shingles array<long>"
+
+
+def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Size, signature and distinct hashed shingles of each text."""
+    for batch in batches:
+        found = list(shingles.shingle_sets(x.as_py() for x in batch.column(1)))
+        columns = [
+            pa.array([len(x) for x in found], pa.int32()),
+            pa.array([signature(x) for x in found], pa.list_(pa.int64())),
+            pa.array([x.view(np.int64) for x in found], pa.list_(pa.int64())),
+        ]
+        yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names=["node", "n", "signature", "shingles"])
+
+
+def signature(found: np.ndarray) -> np.ndarray:
+    """For each class of shingles, one bit that says whether the set has an odd number of them."""
+    classes = 64 * _SIGNATURE
+    odd = np.bincount((found % np.uint64(classes)).astype(np.int64), minlength=classes) % 2
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
+def _may_be_similar(a: str, b: str, percent: int) -> Column:
+    """Whether sizes and signatures of the rows ``a`` and ``b`` leave similarity possible."""
+    n, m = F.col(f"{a}.n"), F.col(f"{b}.n")
+    one, other = F.col(f"{a}.signature"), F.col(f"{b}.signature")
+    differ = reduce(add, (F.bit_count(one[k].bitwiseXOR(other[k])) for k in range(_SIGNATURE)))
+    # The union is at least the larger set, the intersection at most the smaller one.
+    sizes = 100 * F.least(n, m) >= percent * F.greatest(n, m)
+    return sizes & ((100 + percent) * differ <= (100 - percent) * (n + m))
+
+
 def _members(keys: DataFrame) -> DataFrame:
     """``key, node, center`` of buckets with several members, one bucket for each distinct membership."""
     # Most keys have one node. They go before anything else is computed for a key.
@@ -123,13 +165,13 @@ def _with_one(mixed: DataFrame, turn: int) -> DataFrame:
 
 
 def _with_all(mixed: DataFrame, percent: int) -> DataFrame:
-    """All pairs of one bucket's members that are in different components and near enough in size."""
+    """All pairs of one bucket's members that are in different components and may be similar."""
     few, every = mixed.where("component <> main").alias("f"), mixed.alias("m")
     across = (
         (F.col("f.key") == F.col("m.key"))
         & (F.col("f.component") != F.col("m.component"))
         & ((F.col("m.component") == F.col("m.main")) | (F.col("f.node") < F.col("m.node")))
-        & (100 * F.least("f.n", "m.n") >= percent * F.greatest("f.n", "m.n"))
+        & _may_be_similar("f", "m", percent)
     )
     return few.join(every, across).select(*_pair("f.node", "m.node")).distinct()
 
@@ -142,7 +184,7 @@ def _rare_shingles(nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame
     each have little in common there and need no test of each with each.
     """
     each = saved(
-        sets.join(nodes, "node").select("node", F.size("shingles").alias("n"), F.explode("shingles").alias("key")),
+        sets.join(nodes, "node").select("node", "n", F.explode("shingles").alias("key")),
         "similar-shingles",
     )
     times = saved(each.groupBy("key").agg(F.count(F.lit(1)).alias("times")).where("times > 1"), "similar-times")
@@ -170,11 +212,15 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             ]
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    first = sets.select(F.col("node").alias("a"), F.col("shingles").alias("x"), F.size("shingles").alias("nx"))
-    second = sets.select(F.col("node").alias("b"), F.col("shingles").alias("y"), F.size("shingles").alias("ny"))
-    sized = pairs.join(first.select("a", "nx"), "a").join(second.select("b", "ny"), "b")
-    # The union is at least the larger set, the intersection at most the smaller one.
-    able = sized.where(100 * F.least("nx", "ny") >= percent * F.greatest("nx", "ny")).select("a", "b")
+    sized = sets.select("node", "n", "signature")
+    able = (
+        pairs.join(sized.alias("x"), F.col("a") == F.col("x.node"))
+        .join(sized.alias("y"), F.col("b") == F.col("y.node"))
+        .where(_may_be_similar("x", "y", percent))
+        .select("a", "b")
+    )
+    first = sets.select(F.col("node").alias("a"), F.col("shingles").alias("x"))
+    second = sets.select(F.col("node").alias("b"), F.col("shingles").alias("y"))
     return able.join(first, "a").join(second, "b").select("a", "b", "x", "y").mapInArrow(confirm, "a long, b long")
 
 

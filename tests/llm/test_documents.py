@@ -14,6 +14,7 @@ from starhouse.llm.paragraph_dedup import repeated_paragraphs, tuned_bands
 from starhouse.llm.repeated_passages import repeated_passages, without_repeated_passages
 from starhouse.llm.sharding import assign, balance, read_map, sized, store_map
 from starhouse.llm.shingles import shingle_sets
+from starhouse.llm.similar_sets import components_in_buckets, signature, similar
 from starhouse.llm.toxicity import toxicity
 
 SCHEMA = "doc_id long, text string, row long, name string, size long"
@@ -73,6 +74,36 @@ def test_shingles_follow_words():
     assert [len(x) for x in shingle_sets(texts)] == want
 
 
+def test_signatures_never_overstate_the_difference():
+    for n in (0, 1, 40, 3000):
+        x, y = (np.unique(_RNG.integers(0, 2 * n + 1, n).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) for _ in range(2))
+        bits = np.bitwise_xor(signature(x), signature(y)).view(np.uint8)
+        assert int(np.unpackbits(bits).sum()) <= len(np.setxor1d(x, y))
+
+
+def test_one_bucket_of_many_variants_loses_no_link(spark):
+    # Made-up variants of one text, with a few to very many words replaced.
+    words = BASE.split()
+    texts = []
+    for node in range(150):
+        own = list(words)
+        for at in _RNG.choice(len(own), node % 12, replace=False):
+            own[at] = f"w{node % 70}x{at}"
+        texts.append((node, " ".join(own)))
+    sets = list(shingle_sets(t for _, t in texts))
+    want = list(range(len(texts)))
+    for a in range(len(texts)):
+        for b in range(a):
+            if want[a] != want[b] and similar(sets[a], sets[b]):
+                low, high = sorted((want[a], want[b]))
+                want = [low if x == high else x for x in want]
+    docs = spark.createDataFrame(texts, "node long, text string")
+    keys = docs.selectExpr("node", "1L as key")
+    got = {r.node: r.component for r in components_in_buckets(keys, lambda nodes: docs.join(nodes, "node")).collect()}
+    assert [got.get(node, node) for node in range(len(texts))] == want
+    assert 1 < len(set(want)) < len(texts)
+
+
 def _without_repeats(texts, length=200):
     times = Counter(t[k : k + length] for t in texts for k in range(len(t) - length + 1))
     for text in texts:
