@@ -148,11 +148,14 @@ def evaluate(
     ``where`` maps a dimension (or fact) name to a condition on its columns.
     Each fact joins only the dimensions the query needs, is filtered, and is
     aggregated on its own; results of different facts are then joined on the
-    grouping columns with null-safe equality.
+    grouping columns with null-safe equality. A grouping column keeps its name,
+    or is called ``table_column`` where two tables share it.
     """
     where = where or {}
-    by_cols = [b.split(".", 1) for b in by]
-    out_names = [col for _, col in by_cols]
+    by_cols = list(dict.fromkeys(tuple(b.split(".", 1)) for b in by))
+    plain = [col for _, col in by_cols]
+    names = {(t, c): c if plain.count(c) == 1 else f"{t}_{c}" for t, c in by_cols}
+    out_names = list(names.values())
     results = []
     for fact in dict.fromkeys(model.measures[m].fact for m in measures):
         df = model.tables[fact]
@@ -164,12 +167,13 @@ def evaluate(
             d = model.tables[dim]
             if dim in where:
                 d = d.where(where[dim])
-            cols = [c for t, c in by_cols if t == dim]
+            cols = [F.col(c).alias(f"_by_{t}_{c}") for t, c in names if t == dim]
             d = d.select(F.col(rel.dimension_key).alias(f"_k_{dim}"), *cols)
             how = "inner" if dim in where else "left"
             df = df.join(d, df[rel.fact_key] == d[f"_k_{dim}"], how).drop(f"_k_{dim}")
         aggs = [model.measures[m].aggregate().alias(m) for m in measures if model.measures[m].fact == fact]
-        results.append(df.groupBy(*out_names).agg(*aggs) if out_names else df.agg(*aggs))
+        keys = [F.col(c if t == fact else f"_by_{t}_{c}").alias(name) for (t, c), name in names.items()]
+        results.append(df.groupBy(*keys).agg(*aggs) if keys else df.agg(*aggs))
     out = results[0]
     for r in results[1:]:
         if out_names:
