@@ -51,20 +51,29 @@ def publish(
     return record[2]
 
 
-def publish_together(
-    spark: SparkSession, root: str, tables: dict[str, tuple[DataFrame, tuple[str, ...]]], parallel: int = 8
-) -> dict[str, str]:
-    """Write several tables at once, then commit them in one record write.
+def write_together(
+    root: str, tables: dict[str, tuple[DataFrame, tuple[str, ...]]], parallel: int = 8
+) -> list[tuple[str, str, str, str]]:
+    """Write new, not yet committed versions of several tables at once; returns their commit records.
 
     The writes are independent Spark jobs submitted from a few driver
-    threads, so small tables do not wait for each other; nothing becomes
-    visible until every write has succeeded.
+    threads, so small tables do not wait for each other.
     """
     from concurrent.futures import ThreadPoolExecutor
 
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
         futures = {name: pool.submit(write_version, df, root, name, parts) for name, (df, parts) in tables.items()}
-        records = [futures[name].result() for name in tables]
+        return [futures[name].result() for name in tables]
+
+
+def publish_together(
+    spark: SparkSession, root: str, tables: dict[str, tuple[DataFrame, tuple[str, ...]]], parallel: int = 8
+) -> dict[str, str]:
+    """Write several tables at once, then commit them in one record write.
+
+    Nothing becomes visible until every write has succeeded.
+    """
+    records = write_together(root, tables, parallel)
     commit(spark, root, records)
     return {r[0]: r[2] for r in records}
 
