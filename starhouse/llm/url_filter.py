@@ -1,17 +1,22 @@
 """URL filtering by rules and by the reputation of hosts.
 
-Rules decide the pages they fit. Their decisions are also outcomes to learn from: how
-often the pages of a host were allowed. A host with few outcomes says little by itself,
+Rules decide the pages they fit. All others are judged by what their host serves: how
+many of its pages hold readable text. A host with few pages says little by itself,
 so its rate is shrunk towards that of its registered domain, the domain's towards its
 suffix and the suffix's towards all pages. Each step is a beta-binomial posterior whose
 prior weight is estimated from how much the rates at that level differ. A page that no
-rule fits is blocked if even the upper bound of its host's posterior is low.
+rule fits is blocked if even the upper bound of its host's posterior is low. Rules are
+no outcomes: what they say of some paths says nothing about the rest of a host.
 """
 
 from __future__ import annotations
 
+import html
+import re
 import string
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +33,13 @@ RULES = [
 #: Posterior standard deviations above the mean, and the rate that must be reached there.
 _DEVIATIONS = 1.64
 _LEAST_RATE = 0.5
+#: Pages with fewer words are no outcome. Readable text has letters in that share of its words
+#: and no more than that share of its characters in lines that stood before.
+_LEAST_WORDS = 50
+_LEAST_LETTERED = 0.8
+_MOST_REPEATED = 0.2
+_UNSEEN = re.compile(r"<(script|style|title)\b.*?(?:</\1\s*>|\Z)|<!--.*?(?:-->|\Z)", re.DOTALL | re.IGNORECASE)
+_TAG = re.compile(r"<[/!?a-zA-Z][^<>]*>")
 
 
 def url_parts(url: Column) -> tuple[Column, Column]:
@@ -41,14 +53,38 @@ def url_parts(url: Column) -> tuple[Column, Column]:
     )
 
 
-def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]], id_col: str = "page_id", url_col: str = "url") -> DataFrame:
+def readable(page: str | None) -> bool | None:
+    """Whether the text of a whole HTML page reads like text; None if it is too short to tell."""
+    lines = [" ".join(line.split()) for line in html.unescape(_TAG.sub("\n", _UNSEEN.sub("\n", page or ""))).split("\n")]
+    words = [word for line in lines for word in line.split()]
+    if len(words) < _LEAST_WORDS:
+        return None
+    lettered = sum(any(map(str.isalpha, word)) for word in words)
+    size, once = sum(map(len, lines)), sum(map(len, set(lines)))
+    return lettered >= _LEAST_LETTERED * len(words) and size - once <= _MOST_REPEATED * size
+
+
+def _outcomes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        good = pa.array([readable(x.as_py()) for x in batch.column(1)], pa.bool_())
+        yield pa.RecordBatch.from_arrays([batch.column(0), good.cast(pa.int32())], names=["host", "good"])
+
+
+def judge_urls(
+    pages: DataFrame,
+    rules: list[tuple[str, str, str]],
+    id_col: str = "page_id",
+    url_col: str = "url",
+    html_col: str = "html",
+) -> DataFrame:
     """Allow or block every page.
 
     Returns one row per row of ``pages``: the id, ``host``, ``path``, ``rule`` (host and path
     of the longest rule that fits, or null), ``verdict`` and ``bound``, the upper bound of
     the host's reputation. A rule fits its host and all subdomains if the path starts with
     the rule's. Null and odd urls have an empty host, which is judged like any other.
-    Without any outcome every page is allowed that no rule blocks.
+    Where neither the host nor its domain and suffix have an outcome, ``bound`` is null and
+    every page is allowed that no rule blocks; without a column ``html_col`` that is so for all.
     """
     host, path = url_parts(F.col(url_col))
     parted = pages.select(F.col(id_col), host.alias("host"), path.alias("path"))
@@ -57,8 +93,10 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]], id_col: str
         fits = ((F.col("host") == site) | F.col("host").endswith("." + site)) & F.col("path").startswith(start)
         rule, action = F.when(fits, site + start).otherwise(rule), F.when(fits, what).otherwise(action)
     ruled = parted.withColumn("rule", rule).withColumn("action", action)
-    bounds = saved(host_reputation(ruled.select("host", (F.col("action") == "allow").cast("int").alias("good"))), "url-reputation")
-    verdict = F.coalesce("action", F.when(F.col("bound") >= _LEAST_RATE, "allow").otherwise("block"))
+    page = F.col(html_col) if html_col in pages.columns else F.lit(None)
+    outcomes = pages.select(host.alias("host"), page.cast("string").alias("html")).mapInArrow(_outcomes, "host string, good int")
+    bounds = saved(host_reputation(outcomes), "url-reputation")
+    verdict = F.coalesce("action", F.when(F.col("bound") < _LEAST_RATE, "block").otherwise("allow"))
     return ruled.join(bounds, "host", "left").select(id_col, "host", "path", "rule", verdict.alias("verdict"), "bound")
 
 
@@ -66,6 +104,7 @@ def host_reputation(outcomes: DataFrame) -> DataFrame:
     """``host, bound``: the upper posterior bound of each host's rate of good pages.
 
     ``outcomes`` has a row for each page, with ``good`` 1, 0, or null where it is not known.
+    The bound is null if nothing is known of the host's whole suffix.
     """
     labels = F.split("host", r"\.")
     hosts = saved(
@@ -77,7 +116,8 @@ def host_reputation(outcomes: DataFrame) -> DataFrame:
     )
     total = hosts.agg(F.sum("good").alias("good"), F.sum("n").alias("n")).first()
     rate = F.lit(((total.good or 0) + 0.5) / ((total.n or 0) + 1))
-    level = hosts.groupBy("suffix").agg(F.sum("good").alias("good"), F.sum("n").alias("n")).withColumn("prior", rate)
+    level = hosts.groupBy("suffix").agg(F.sum("good").alias("good"), F.sum("n").alias("n"))
+    level = level.withColumn("prior", F.when(F.col("n") > 0, rate))
     suffixes = _shrunk(level).select("suffix", F.col("rate").alias("prior"))
     level = hosts.groupBy("suffix", "domain").agg(F.sum("good").alias("good"), F.sum("n").alias("n"))
     domains = _shrunk(saved(level.join(suffixes, "suffix"), "url-domains")).select("domain", F.col("rate").alias("prior"))

@@ -94,3 +94,18 @@ def test_url_rules(spark):
         2: ("b.com", "", None), 3: ("c.net", "/es/1", "net/es/"), 4: ("", "", None), 5: ("", "", None), 6: ("b.com", "/x", "com/"),
     }
     assert judge_urls(pages.limit(0), RULES).count() == 0
+
+
+def test_pages_without_a_rule_follow_the_text_of_their_host(spark):
+    # Made-up pages: each host serves either prose or tables of signs.
+    prose = "<p>" + " ".join(f"word{k}" for k in range(60)) + "</p>"
+    signs = "<script>var plain = 'text';</script><p>" + "| 1 " * 60 + "</p>"
+    sites = {"fine.net": ("/es/", prose), "junk.net": ("/en/", signs), "new.org": ("/en/", "<p>Short</p>")}
+    rows = [(f"http://{host}{path}{k}", page) for host, (path, page) in sites.items() for k in range(40)]
+    rows += [("http://fine.net/en/1", signs), ("http://a.info/", None)]
+    pages = spark.createDataFrame([(k, *row) for k, row in enumerate(rows)], "page_id int, url string, html string")
+    got = {(r.host, r.rule, r.verdict) for r in judge_urls(pages, RULES).collect()}
+    assert got == {
+        ("fine.net", "net/es/", "block"), ("fine.net", None, "allow"), ("junk.net", None, "block"),
+        ("new.org", None, "allow"), ("a.info", None, "allow"),
+    }
