@@ -20,8 +20,8 @@ from starhouse.llm import shingles
 from starhouse.llm.similar_sets import SIMILAR_PERCENT, components_in_buckets
 from starhouse.llm.storage import saved, table
 
-#: Shorter paragraphs say too little to be called copies.
-LEAST_WORDS = 20
+#: Shorter paragraphs have no whole shingle.
+LEAST_WORDS = shingles.WORDS
 BAND_WIDTH = 4
 MISSED = 0.001
 

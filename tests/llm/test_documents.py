@@ -133,6 +133,14 @@ def test_repeated_paragraphs(docs, empty):
     assert repeated_paragraphs(empty).count() == 0
 
 
+def test_short_paragraphs_are_found_again(spark):
+    # Made-up lines of four, five and nine words.
+    nine, five = "all rights to this short line are held here", "five words are quite enough"
+    docs = spark.createDataFrame([(k, f"{nine}\n{_prose(30)}\n{five}\nonly four words here") for k in range(3)], "doc_id long, text string")
+    got = {(r.doc_id, r.paragraph, r.n_words): r.kept for r in repeated_paragraphs(docs).collect()}
+    assert got == {(k, line, n): k == 0 for k in range(3) for line, n in ((0, 9), (2, 5))}
+
+
 def test_shards(spark, docs, tmp_path):
     records = sized(docs, slots=64)
     sizes = {r.virtual_slot: r["sum(size)"] for r in records.groupBy("virtual_slot").sum("size").collect()}
