@@ -1,15 +1,16 @@
 """A text corpus made ready for training: filtered, deduplicated and packed.
 
 Each stage takes all documents that the one before kept and returns those it keeps,
-with the same columns; the last returns the packed pieces. Rows are told apart by
-``doc_id``: rows that repeat an id stay or go together, and rows without one stay.
+with the same columns; the last returns the packed pieces. Stages that drop documents
+number the rows first and judge each by its number, so rows that repeat an id or have
+none are judged like all others.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starhouse.llm.exact_dedup import exact_duplicates
@@ -20,26 +21,38 @@ from starhouse.llm.storage import saved, table
 from starhouse.llm.toxicity import held_out, toxicity
 
 
-def _keep(docs: DataFrame, judged: DataFrame) -> DataFrame:
-    """The documents of which ``judged``, with ``doc_id`` and ``keep``, keeps a row."""
-    gone = judged.groupBy("doc_id").agg(F.max("keep").alias("keep")).where("not keep").select("doc_id")
-    return docs.join(saved(gone, "pipeline-gone"), "doc_id", "left_anti").select(*docs.columns)
+_ROW = "_row"
+
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    """The documents with a number for each row, written so that it never changes."""
+    return saved(docs.withColumn(_ROW, F.monotonically_increasing_id()), "pipeline-rows")
+
+
+def _keep(rows: DataFrame, judged: DataFrame, keep: Column) -> DataFrame:
+    """The numbered documents without those that ``judged`` does not keep."""
+    gone = saved(judged.where(~keep).select(_ROW), "pipeline-gone")
+    return rows.join(gone, _ROW, "left_anti").drop(_ROW)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
     """Drop the documents that score as toxic."""
-    scored = toxicity(docs, table(spark, location, "labels").where(~held_out()))
-    return _keep(docs, scored.select("doc_id", (F.col("predicted") == 0).alias("keep")))
+    rows = _numbered(docs)
+    labels = table(spark, location, "labels").where(~held_out()).select("doc_id", "toxic")
+    taught = rows.select("doc_id", _ROW).join(labels, "doc_id").select(_ROW, "toxic")
+    return _keep(rows, toxicity(rows, taught, _ROW), F.col("predicted") == 0)
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
     """Keep one document of each group with the same text."""
-    return _keep(docs, exact_duplicates(docs).select("doc_id", F.col("kept").alias("keep")))
+    rows = _numbered(docs)
+    return _keep(rows, exact_duplicates(rows, _ROW), F.col("kept"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
     """Keep one document of each group that similar texts link."""
-    return _keep(docs, near_duplicates(docs).select("doc_id", F.col("kept").alias("keep")))
+    rows = _numbered(docs)
+    return _keep(rows, near_duplicates(rows, _ROW), F.col("kept"))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
