@@ -42,8 +42,8 @@ def components_in_buckets(
     """Connect all similar sets that share a bucket.
 
     ``keys`` has a row ``node, key`` for each set and bucket; ``fetch`` takes a
-    table of distinct ``node`` values and returns ``node, text`` with the whole text
-    that the set comes from. Returns ``node, component``
+    table of distinct ``node`` values and returns ``node, text``, one row for each, with
+    the whole text that the set comes from. Returns ``node, component``
     for sets linked with another one; the component is its smallest node.
     """
     members = _members(keys)
@@ -109,7 +109,8 @@ def _members(keys: DataFrame) -> DataFrame:
     """``key, node, center`` of buckets with several members, one bucket for each distinct membership."""
     # Most keys have one node. They go before anything else is computed for a key.
     shared = keys.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key")
-    keys = saved(keys.join(saved(shared, "similar-shared"), "key").select("node", "key"), "similar-keys")
+    # A node given twice for a key counts once, or its hashes below would cancel out.
+    keys = saved(keys.join(saved(shared, "similar-shared"), "key").select("node", "key").distinct(), "similar-keys")
     buckets = (
         keys.groupBy("key")
         .agg(

@@ -67,6 +67,14 @@ def test_near_duplicates(docs, empty):
     assert near_duplicates(empty).count() == 0
 
 
+def test_nodes_given_twice_do_not_merge_buckets(spark):
+    texts = [(0, BASE), (1, _prose(90)), (2, BASE + " end"), (9, _prose(90))]
+    docs = spark.createDataFrame(texts, "node long, text string")
+    keys = spark.createDataFrame([(node, key) for key, node in ((1, 0), (1, 1), (1, 9), (2, 0), (2, 2), (2, 9))] * 2, "node long, key long")
+    got = components_in_buckets(keys, lambda nodes: docs.join(nodes, "node")).collect()
+    assert {r.node: r.component for r in got} == {0: 0, 2: 0}
+
+
 def test_shingles_follow_words():
     texts = ["a B c d e f", "A b\tC d e", " x ", "", None, "a b c d e a b c d e"]
     words = [re.findall(r"[^\x20\x09-\x0D]+", (t or "").lower()) for t in texts]
