@@ -42,22 +42,30 @@ def near_duplicates(
     that document). Documents with fewer than five words have their whole word
     sequence as their only shingle; null, empty and wordless texts have no
     shingles and are linked with nothing. Rows with a null id are linked with
-    nothing and kept. Rows that repeat an id are kept or dropped together.
+    nothing and kept. Rows that repeat an id and a text are kept or dropped together.
     """
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("print"))
     sketches = saved(_sketches(rows, halves, half_width), "near-dedup-sketches")
     alike = saved(
-        sketches.where("id is not null and n > 0").groupBy("set_id").agg(F.min("id").alias("node")),
+        sketches.where("id is not null and n > 0")
+        .groupBy("set_id")
+        .agg(F.min(F.struct("id", "print")).alias("first"))
+        .select("set_id", "first.id", "first.print", F.monotonically_increasing_id().alias("node")),
         "near-dedup-classes",
     )
-    first = alike.join(sketches.withColumnRenamed("set_id", "own"), [F.col("node") == F.col("id"), F.col("set_id") == F.col("own")])
+    first = alike.join(sketches, ["set_id", "id", "print"])
     keys = saved(_tensored(first.select("node", "left", "right").dropDuplicates(["node"])), "near-dedup-keys")
 
     def fetch(nodes: DataFrame) -> DataFrame:
-        return rows.join(nodes, F.col("id") == F.col("node")).select("node", "text")
+        places = alike.join(nodes, "node").select("id", "print", "node")
+        return rows.join(places, ["id", "print"]).dropDuplicates(["id", "print", "node"]).select("node", "text")
 
     found = components_in_buckets(keys, fetch, percent)
-    classes = alike.join(found, "node", "left").select("set_id", F.coalesce("component", "node").alias("component"))
+    linked = saved(alike.join(found, "node", "left").select("set_id", "id", "component"), "near-dedup-linked")
+    least = saved(linked.where("component is not null").groupBy("component").agg(F.min("id").alias("least")), "near-dedup-least")
+    classes = linked.where("component is null").select("set_id", F.col("id").alias("component")).unionByName(
+        linked.join(least, "component").select("set_id", F.col("least").alias("component"))
+    )
     own = F.coalesce("component", "id")
     return (
         sketches.select("id", "n", F.when(F.col("id").isNotNull() & (F.col("n") > 0), F.col("set_id")).alias("set_id"))
@@ -108,11 +116,11 @@ def _sketches(rows: DataFrame, halves: int, half_width: int) -> DataFrame:
             offsets = pa.array(np.arange(len(flat) + 1, dtype=np.int32) * halves)
             sides = [pa.ListArray.from_arrays(offsets, pa.array(flat[:, k].reshape(-1))) for k in (0, 1)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(ids, pa.binary()), *sides],
-                names=["id", "n", "set_id", "left", "right"],
+                [batch.column(0), batch.column(2), pa.array(sizes, pa.int64()), pa.array(ids, pa.binary()), *sides],
+                names=["id", "print", "n", "set_id", "left", "right"],
             )
 
-    return rows.mapInArrow(sketch, "id long, n long, set_id binary, left array<long>, right array<long>")
+    return rows.mapInArrow(sketch, "id long, print long, n long, set_id binary, left array<long>, right array<long>")
 
 
 def find_near_duplicates(spark: SparkSession, location: str) -> DataFrame:

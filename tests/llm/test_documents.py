@@ -67,6 +67,13 @@ def test_near_duplicates(docs, empty):
     assert near_duplicates(empty).count() == 0
 
 
+def test_texts_that_share_an_id_are_linked_each(spark):
+    one, other = _prose(90), _prose(90)
+    rows = [(5, one), (5, other), (6, one + " end"), (7, other + " end"), (8, _prose(90))]
+    got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.component_id) for r in got) == [(5, 5), (5, 5), (6, 5), (7, 5), (8, 8)]
+
+
 def test_nodes_given_twice_do_not_merge_buckets(spark):
     texts = [(0, BASE), (1, _prose(90)), (2, BASE + " end"), (9, _prose(90))]
     docs = spark.createDataFrame(texts, "node long, text string")
