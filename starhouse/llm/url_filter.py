@@ -30,6 +30,11 @@ RULES = [
     ("block", "net", "/es/"),
     ("block", "net", "/fr/"),
 ]
+#: Common suffixes of several labels under which domains are registered. All others count as one label.
+SUFFIXES = (
+    "ac.uk", "co.uk", "gov.uk", "org.uk", "com.au", "net.au", "org.au", "co.nz", "org.nz", "co.jp", "ne.jp", "or.jp",
+    "co.kr", "com.cn", "com.tw", "com.hk", "com.sg", "co.in", "co.id", "co.il", "co.za", "com.br", "com.ar", "com.mx", "com.tr", "com.pl",
+)
 #: Posterior standard deviations above the mean, and the rate that must be reached there.
 _DEVIATIONS = 1.64
 _LEAST_RATE = 0.5
@@ -76,6 +81,7 @@ def judge_urls(
     id_col: str = "page_id",
     url_col: str = "url",
     html_col: str = "html",
+    suffixes: tuple[str, ...] = SUFFIXES,
 ) -> DataFrame:
     """Allow or block every page.
 
@@ -95,23 +101,33 @@ def judge_urls(
     ruled = parted.withColumn("rule", rule).withColumn("action", action)
     page = F.col(html_col) if html_col in pages.columns else F.lit(None)
     outcomes = pages.select(host.alias("host"), page.cast("string").alias("html")).mapInArrow(_outcomes, "host string, good int")
-    bounds = saved(host_reputation(outcomes), "url-reputation")
+    bounds = saved(host_reputation(outcomes, suffixes), "url-reputation")
     verdict = F.coalesce("action", F.when(F.col("bound") < _LEAST_RATE, "block").otherwise("allow"))
     return ruled.join(bounds, "host", "left").select(id_col, "host", "path", "rule", verdict.alias("verdict"), "bound")
 
 
-def host_reputation(outcomes: DataFrame) -> DataFrame:
+def site_parts(host: Column, suffixes: tuple[str, ...] = SUFFIXES) -> tuple[Column, Column]:
+    """Registered domain and suffix of a host; the domain has one label more than the suffix."""
+    labels, size = F.split(host, r"\."), F.lit(1)
+    for n in sorted({x.count(".") + 1 for x in suffixes}):
+        known = [x for x in suffixes if x.count(".") + 1 == n]
+        size = F.when(F.concat_ws(".", F.slice(labels, -n, n)).isin(known), n).otherwise(size)
+    domain = F.when(F.size(labels) > size + 1, F.concat_ws(".", F.slice(labels, -size - 1, size + 1))).otherwise(host)
+    return domain, F.concat_ws(".", F.slice(labels, -size, size))
+
+
+def host_reputation(outcomes: DataFrame, suffixes: tuple[str, ...] = SUFFIXES) -> DataFrame:
     """``host, bound``: the upper posterior bound of each host's rate of good pages.
 
     ``outcomes`` has a row for each page, with ``good`` 1, 0, or null where it is not known.
     The bound is null if nothing is known of the host's whole suffix.
     """
-    labels = F.split("host", r"\.")
+    domain, suffix = site_parts(F.col("host"), suffixes)
     hosts = saved(
         outcomes.groupBy("host")
         .agg(F.coalesce(F.sum("good"), F.lit(0)).alias("good"), F.count("good").alias("n"))
-        .withColumn("domain", F.when(F.size(labels) > 2, F.concat_ws(".", F.slice(labels, -2, 2))).otherwise(F.col("host")))
-        .withColumn("suffix", F.element_at(labels, -1)),
+        .withColumn("domain", domain)
+        .withColumn("suffix", suffix),
         "url-hosts",
     )
     total = hosts.agg(F.sum("good").alias("good"), F.sum("n").alias("n")).first()

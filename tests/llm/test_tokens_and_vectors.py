@@ -6,13 +6,14 @@ from collections import Counter
 
 import numpy as np
 import tiktoken
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from starhouse.llm.byte_bpe import PATTERN, Codec, decode, encode
 from starhouse.llm.packing import WordEncoder, best_fit, pack
 from starhouse.llm.suffix_arrays import common_prefixes, suffix_array
 from starhouse.llm.top_products import top_products
-from starhouse.llm.url_filter import RULES, judge_urls
+from starhouse.llm.url_filter import RULES, judge_urls, site_parts
 
 FOLDER = os.environ.get("TOKENIZER_DIR", "")
 RANKS = os.path.join(FOLDER, "byte_bpe_50k.tiktoken")
@@ -96,6 +97,12 @@ def test_url_rules(spark):
     assert judge_urls(pages.limit(0), RULES).count() == 0
 
 
+def test_domains_have_one_label_more_than_their_suffix(spark):
+    want = {"www.a.co.uk": ("a.co.uk", "co.uk"), "b.co.uk": ("b.co.uk", "co.uk"), "x.y.example.com": ("example.com", "com"), "": ("", "")}
+    hosts = spark.createDataFrame([(host,) for host in want], "host string")
+    assert {r[0]: (r[1], r[2]) for r in hosts.select("host", *site_parts(F.col("host"))).collect()} == want
+
+
 def test_pages_without_a_rule_follow_the_text_of_their_host(spark):
     # Made-up pages: each host serves either prose or tables of signs.
     prose = "<p>" + " ".join(f"word{k}" for k in range(60)) + "</p>"
