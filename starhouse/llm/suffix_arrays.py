@@ -63,7 +63,9 @@ def common_prefixes(data: np.ndarray, order: np.ndarray, cap: int) -> np.ndarray
 
     Kasai's bound: a suffix shares with its predecessor at least one byte less
     than the suffix one position earlier does. Positions are taken from coarse to
-    fine, so that each level is one array operation that starts from the bound.
+    fine, so that each level is one array operation that starts from the bound. The
+    bound needs the order of the bytes past the shared ones, which is unknown where the
+    shared part was cut at ``cap``; counting starts anew there.
     """
     n = len(data)
     words = np.concatenate([_windows(data, 8), np.zeros(cap + 8, np.uint64)])
@@ -91,7 +93,8 @@ def common_prefixes(data: np.ndarray, order: np.ndarray, cap: int) -> np.ndarray
     while step > 1:
         half = step // 2
         at = np.arange(half, n, step)
-        extend(at, np.maximum(shared[at - half] - half, 0))
+        earlier = shared[at - half]
+        extend(at, np.where(earlier < cap, np.maximum(earlier - half, 0), 0))
         step = half
     shared[order[:1]] = 0
     return shared[order]
