@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from starhouse.functions.amounts import TOTAL
 from starhouse.operators.scalars import attach_scalars
-from starhouse.sources.store import latest_paths
+from starhouse.sources.store import published_tables
 
 
 def load_model(
@@ -30,12 +30,12 @@ def load_model(
     Column choices and filters are part of the scan, so Parquet reads only
     those columns, skips row groups by statistics and prunes partitions.
     """
-    paths = latest_paths(spark, root)
+    published = published_tables(spark, root)
     tables = {}
     for table, (columns, where) in spec.items():
-        if table not in paths:
+        if table not in published:
             raise FileNotFoundError(f"no committed version of {table} under {root}")
-        df = spark.read.parquet(paths[table])
+        df = published[table].read(spark)
         if where is not None:
             df = df.where(where)
         if columns:
@@ -122,15 +122,15 @@ MEASURES = {
 
 def retail_model(spark: SparkSession, root: str) -> SemanticModel:
     """The model over a published warehouse; one shared calendar serves every date role."""
-    paths = latest_paths(spark, root)
+    published = published_tables(spark, root)
     tables = {
-        name: spark.read.parquet(paths[name])
+        name: published[name].read(spark)
         for name in ("fact_sales", "fact_order", "fact_stock", "dim_store", "dim_staff", "dim_product",
                      "dim_customer")
     }
     # One calendar for every date role: the union of the role calendars' days,
     # so a ship or due date beyond the last order year still finds its day.
-    roles = [spark.read.parquet(paths[f"cal_{r}"]).drop("role") for r in ("order_date", "required_date",
+    roles = [published[f"cal_{r}"].read(spark).drop("role") for r in ("order_date", "required_date",
                                                                            "shipped_date")]
     tables["calendar"] = roles[0].unionByName(roles[1]).unionByName(roles[2]).distinct()
     return SemanticModel(tables, RELATIONSHIPS, MEASURES)

@@ -69,7 +69,7 @@ def schema_report(spark: SparkSession, location: str, declared: dict[str, str] |
 
     Only Parquet footers are read. The report is a handful of rows of metadata.
     """
-    declared = declared or DECLARED_SCHEMAS
+    declared = declared or {table: DECLARED_SCHEMAS[table] for table in SOURCE_TABLES}
     rows = []
     for table, ddl in declared.items():
         from pyspark.sql.types import StructType

@@ -24,7 +24,7 @@ from starhouse.operators.dimensions import reference_key, with_unknown_member
 from starhouse.operators.hierarchy import ancestor_pairs
 from starhouse.plans.base import distinct_lines, order_rollup
 from starhouse.sources.catalog import Source
-from starhouse.sources.store import conform_to, publish, publish_together, read_published
+from starhouse.sources.store import conform_to, publish, publish_together, published_tables, read_published
 from starhouse.sources.workspace import run_folder
 
 STATUS_NAMES = {1: "Pending", 2: "Processing", 3: "Rejected", 4: "Completed"}
@@ -479,8 +479,8 @@ def star_schema(src: Source) -> dict[str, tuple[DataFrame, tuple[str, ...]]]:
     return {name: (conform_to(df, WAREHOUSE_SCHEMAS[name]), parts) for name, (df, parts) in tables.items()}
 
 
-def load_star_schema(src: Source, root: str) -> dict[str, str]:
-    """Check the source schemas, then publish every table under ``root``; returns table -> folder.
+def load_star_schema(src: Source, root: str) -> None:
+    """Check the source schemas, then publish every table under ``root``.
 
     Dimensions and calendars are written and committed together before any
     fact, so a reader never sees a fact whose keys point at missing members;
@@ -493,18 +493,17 @@ def load_star_schema(src: Source, root: str) -> dict[str, str]:
     tables = star_schema(src)
     first = {n: t for n, t in tables.items() if not n.startswith("fact_")}
     facts = {n: t for n, t in tables.items() if n.startswith("fact_")}
-    paths = publish_together(src.spark, root, first)
-    paths.update(publish_together(src.spark, root, facts))
-    return paths
+    publish_together(src.spark, root, first)
+    publish_together(src.spark, root, facts)
 
 
-def published_row_counts(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
-    """table_name and row_count of each published table, counted by re-reading it."""
+def published_row_counts(spark: SparkSession, root: str) -> DataFrame:
+    """table_name and row_count of each table published under ``root``, counted by re-reading it."""
     frames = [
-        spark.read.parquet(path).agg(F.count(F.lit(1)).alias("row_count")).select(
+        table.read(spark).agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(name).alias("table_name"), "row_count"
         )
-        for name, path in paths.items()
+        for name, table in published_tables(spark, root).items()
     ]
     out = frames[0]
     for f in frames[1:]:
@@ -515,7 +514,8 @@ def published_row_counts(spark: SparkSession, paths: dict[str, str]) -> DataFram
 def load_warehouse(spark: SparkSession, location: str) -> DataFrame:
     """Full, repeatable load of the star schema; returns the row count of each published table."""
     root = run_folder(spark, "warehouse")
-    return published_row_counts(spark, load_star_schema(Source(spark, location), root))
+    load_star_schema(Source(spark, location), root)
+    return published_row_counts(spark, root)
 
 
 LOAD_WAREHOUSE_SQL = """

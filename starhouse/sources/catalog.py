@@ -1,4 +1,4 @@
-"""The source database: its ten tables, their declared schemas and keys.
+"""The source database: its tables and feeds, their declared schemas and keys.
 
 The source is read-only. Each table is one Parquet dataset named
 ``<location>/<table>.parquet``. A read first compares the stored schema (taken
@@ -52,9 +52,16 @@ DECLARED_SCHEMAS: dict[str, str] = {
         "first_name string, last_name string, phone string, email string, street string, "
         "city string, state string, zip_code string"
     ),
+    "header_updates": (
+        "update_seq bigint, received_on date, order_id bigint, customer_id bigint, order_status tinyint, "
+        "order_date date, required_date date, shipped_date date, store_id int, staff_id int, "
+        "modified_at timestamp_ntz"
+    ),
 }
 
-SOURCE_TABLES: tuple[str, ...] = tuple(DECLARED_SCHEMAS)
+# Tables of the full extract; the feed of changed headers comes on its own, in daily batches.
+SOURCE_TABLES: tuple[str, ...] = tuple(t for t in DECLARED_SCHEMAS if t != "header_updates")
+
 
 class SchemaDriftError(ValueError):
     """A stored table does not match its declared schema."""
@@ -154,5 +161,11 @@ class Source:
             self._tables[table] = read_table(self.spark, self.location, table)
         return self._tables[table]
 
+    def with_tables(self, **tables: DataFrame) -> Source:
+        """The same source with some tables replaced, so that any plan can run on changed rows or a part."""
+        other = Source(self.spark, self.location)
+        other._tables = {**self._tables, **tables}
+        return other
+
     def path(self, table: str) -> str:
         return table_path(self.location, table)

@@ -1,126 +1,194 @@
-"""Published tables: versioned Parquet folders with a commit log.
+"""Published tables: Parquet folders and a log of commits that says which of them count.
 
 Plain Parquet has no transactions and a job must not overwrite the folder it
-reads, so each publish writes a brand-new version folder and only then
-appends one commit record to the table root's log. Readers take the newest
-committed version. A run stopped part way leaves an uncommitted folder that
-no reader ever sees, so rerunning gives the same tables without duplicates
-or losses. Earlier versions are left in place for readers still using them.
+reads, so each write goes to a brand-new folder and becomes visible by one record
+in the log of the tables' root. A record lists the partitions written and what
+they replace: the whole table, the partitions named, or nothing (an append). A
+commit of several tables is one file, so readers see all of it or nothing, and
+partitions that a commit does not touch keep their files.
+
+Commits are numbered by the log, not by a clock. A run stopped part way leaves
+folders that no record names, so rerunning gives the same tables without
+duplicates or losses. Commits may name the batch they load; a job that asks for the
+batches done never loads one twice. One job at a time may write to a root.
+Earlier folders stay in place for readers still using them and for reads of an
+earlier state.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import json
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass, replace
+from urllib.parse import unquote
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from starhouse.sources.workspace import new_run_id
 
 _LOG = "_commits"
+_LOG_SCHEMA = (
+    "number long, batch string, table_name string, folder string, partition_by array<string>, "
+    "partitions array<string>, replaces array<string>, columns string"
+)
+#: The column that Spark sees in the names of the folders written.
+_VERSION = "table_version"
+_NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
+
+
+@dataclass(frozen=True)
+class Written:
+    """A write that no reader sees before it is committed.
+
+    ``partitions`` are the folders written below ``folder`` ('' for all of it).
+    ``replaces`` names the partitions that it stands for from now on; None means the
+    whole table, and no partition an append.
+    """
 
+    table_name: str
+    folder: str
+    partition_by: tuple[str, ...]
+    partitions: tuple[str, ...]
+    replaces: tuple[str, ...] | None
+    columns: str
 
-def write_version(
-    df: DataFrame, root: str, table: str, partition_by: tuple[str, ...] = (), version: str | None = None
-) -> tuple[str, str, str, str]:
-    """Write ``df`` as a new, not yet committed version; returns its commit record."""
-    version = version or new_run_id()
-    path = f"{root.rstrip('/')}/{table}/{version}"
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return (table, version, path, ",".join(partition_by))
+    def read(self, spark: SparkSession, root: str) -> DataFrame:
+        """The rows written, before they are committed."""
+        folders = tuple(f"{self.folder}/{p}".rstrip("/") for p in self.partitions)
+        return PublishedTable(_home(root, self.table_name), self.partition_by, folders, _schema(self.columns)).read(spark)
 
 
-def commit(spark: SparkSession, root: str, records: list[tuple[str, str, str, str]]) -> None:
-    """Append commit records to the log in one write: the versions become visible together."""
-    spark.createDataFrame(
-        records, "table_name string, version string, path string, partition_by string"
-    ).coalesce(1).write.mode("append").json(f"{root.rstrip('/')}/{_LOG}")
+def partition_name(columns: tuple[str, ...], values) -> str:
+    """The folder of one partition, as in ``order_year=2024``; for whole numbers, dates and null."""
+    return "/".join(f"{c}={_NO_VALUE if v is None else v}" for c, v in zip(columns, values, strict=True))
 
 
-def publish(
-    df: DataFrame,
-    root: str,
-    table: str,
-    partition_by: tuple[str, ...] = (),
-    version: str | None = None,
-) -> str:
-    """Write ``df`` as a new version of ``table`` under ``root`` and commit it; returns its folder."""
-    record = write_version(df, root, table, partition_by, version)
-    commit(df.sparkSession, root, [record])
-    return record[2]
+def write(
+    df: DataFrame, root: str, table: str, partition_by: tuple[str, ...] = (), replaces: tuple[str, ...] | None = None
+) -> Written:
+    """Write ``df`` to a new folder of ``table``, to be committed later."""
+    folder = f"{_VERSION}={new_run_id()}"
+    path = f"{_home(root, table)}/{folder}"
+    if partition_by:
+        # Rows of one partition come together, so that few files are written; large ones are split.
+        df.hint("rebalance", *partition_by).write.partitionBy(*partition_by).parquet(path)
+        files = df.sparkSession.read.schema(df.schema).parquet(path).inputFiles()
+        partitions = sorted({unquote(f).split(f"/{folder}/", 1)[1].rpartition("/")[0] for f in files})
+    else:
+        df.write.parquet(path)
+        partitions = [""]
+    return Written(table, folder, tuple(partition_by), tuple(partitions), replaces, df.schema.json())
+
+
+def commit(spark: SparkSession, root: str, writes: list[Written], batch: str | None = None) -> int:
+    """Make writes visible together; returns the commit's number."""
+    number = 1 + max((r.number for r in _log(spark, root)), default=0)
+    rows = [
+        (number, batch, w.table_name, w.folder, list(w.partition_by), list(w.partitions), None if w.replaces is None else list(w.replaces), w.columns)
+        for w in writes
+    ]
+    spark.createDataFrame(rows, _LOG_SCHEMA).coalesce(1).write.mode("append").json(f"{root.rstrip('/')}/{_LOG}")
+    return number
 
 
 def write_together(
     root: str, tables: dict[str, tuple[DataFrame, tuple[str, ...]]], parallel: int = 8
-) -> list[tuple[str, str, str, str]]:
-    """Write new, not yet committed versions of several tables at once; returns their commit records.
+) -> list[Written]:
+    """Write several whole tables at once, to be committed later.
 
     The writes are independent Spark jobs submitted from a few driver
     threads, so small tables do not wait for each other.
     """
-    from concurrent.futures import ThreadPoolExecutor
-
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
-        futures = {name: pool.submit(write_version, df, root, name, parts) for name, (df, parts) in tables.items()}
-        return [futures[name].result() for name in tables]
+        futures = [pool.submit(write, df, root, name, parts) for name, (df, parts) in tables.items()]
+        return [f.result() for f in futures]
+
+
+def publish(df: DataFrame, root: str, table: str, partition_by: tuple[str, ...] = ()) -> None:
+    """Replace all of ``table`` under ``root`` by ``df``."""
+    commit(df.sparkSession, root, [write(df, root, table, partition_by)])
 
 
 def publish_together(
     spark: SparkSession, root: str, tables: dict[str, tuple[DataFrame, tuple[str, ...]]], parallel: int = 8
-) -> dict[str, str]:
-    """Write several tables at once, then commit them in one record write.
-
-    Nothing becomes visible until every write has succeeded.
-    """
-    records = write_together(root, tables, parallel)
-    commit(spark, root, records)
-    return {r[0]: r[2] for r in records}
-
-
-def committed(spark: SparkSession, root: str) -> DataFrame:
-    """The commit log: one row per committed version of every table under ``root``."""
-    return spark.read.schema(
-        "table_name string, version string, path string, partition_by string"
-    ).json(f"{root.rstrip('/')}/{_LOG}")
-
-
-def latest_path(spark: SparkSession, root: str, table: str) -> str:
-    """Folder of the newest committed version of ``table``."""
-    row = (
-        committed(spark, root)
-        .where(F.col("table_name") == table)
-        .orderBy(F.desc("version"))
-        .select("path")
-        .first()
-    )
-    if row is None:
-        raise FileNotFoundError(f"no committed version of {table} under {root}")
-    return row.path
+) -> None:
+    """Replace several tables at once; nothing becomes visible until every write has succeeded."""
+    commit(spark, root, write_together(root, tables, parallel))
 
 
-def latest_paths(spark: SparkSession, root: str) -> dict[str, str]:
-    """Folder of the newest committed version of every table under ``root``, from one read of the log."""
-    latest = committed(spark, root).groupBy("table_name").agg(F.max_by("path", "version").alias("path"))
-    return {r.table_name: r.path for r in latest.collect()}
+def _home(root: str, table: str) -> str:
+    return f"{root.rstrip('/')}/{table}"
 
 
-def read_published(spark: SparkSession, root: str, table: str) -> DataFrame:
-    """The newest committed version of a published table."""
-    return spark.read.parquet(latest_path(spark, root, table))
+def _schema(columns: str) -> StructType:
+    return StructType.fromJson(json.loads(columns))
 
 
-def has_table(spark: SparkSession, root: str, table: str) -> bool:
-    """Whether ``table`` has a committed version under ``root``."""
+def _log(spark: SparkSession, root: str) -> list[Row]:
+    """All records: one for each table in each commit, oldest first."""
     try:
-        latest_path(spark, root, table)
-    except FileNotFoundError:
-        return False
-    except Exception as err:  # the commit log folder does not exist yet
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return False
+        rows = spark.read.schema(_LOG_SCHEMA).json(f"{root.rstrip('/')}/{_LOG}").collect()
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return []
         raise
-    return True
+    return sorted(rows, key=lambda r: r.number)
+
+
+def batches_done(spark: SparkSession, root: str) -> set[str]:
+    """Names of the batches that commits under ``root`` have loaded."""
+    return {r.batch for r in _log(spark, root) if r.batch is not None}
+
+
+@dataclass(frozen=True)
+class PublishedTable:
+    """What readers see of one table: its folders, partition columns and schema."""
+
+    home: str
+    partition_by: tuple[str, ...]
+    folders: tuple[str, ...]
+    schema: StructType
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        names = self.schema.fieldNames()
+        if not self.folders:
+            return spark.createDataFrame([], self.schema)
+        schema = StructType([*self.schema.fields, StructField(_VERSION, StringType())])
+        paths = [f"{self.home}/{folder}" for folder in self.folders]
+        return spark.read.schema(schema).option("basePath", self.home).parquet(*paths).select(*names)
+
+
+def published_tables(spark: SparkSession, root: str, at: int | None = None) -> dict[str, PublishedTable]:
+    """Every table under ``root``, as of commit number ``at`` or now."""
+    found: dict[str, PublishedTable] = {}
+    folders: dict[str, dict[str, list[str]]] = {}
+    for record in _log(spark, root):
+        if at is not None and record.number > at:
+            break
+        name = record.table_name
+        held = folders.setdefault(name, {})
+        for partition in list(held) if record.replaces is None else record.replaces:
+            held.pop(partition, None)
+        for partition in record.partitions:
+            held.setdefault(partition, []).append(f"{record.folder}/{partition}".rstrip("/"))
+        found[name] = PublishedTable(_home(root, name), tuple(record.partition_by), (), _schema(record.columns))
+    return {name: replace(t, folders=tuple(f for fs in folders[name].values() for f in fs)) for name, t in found.items()}
+
+
+def read_published(spark: SparkSession, root: str, table: str, at: int | None = None) -> DataFrame:
+    """A published table as readers see it, or saw it after commit number ``at``."""
+    tables = published_tables(spark, root, at)
+    if table not in tables:
+        raise FileNotFoundError(f"no committed version of {table} under {root}")
+    return tables[table].read(spark)
+
+
+def has_table(spark: SparkSession, root: str, table: str) -> bool:
+    """Whether ``table`` has been committed under ``root``."""
+    return table in published_tables(spark, root)
 
 
 def conform_to(df: DataFrame, ddl: str) -> DataFrame:
@@ -129,8 +197,6 @@ def conform_to(df: DataFrame, ddl: str) -> DataFrame:
     A missing column fails at once; a value that does not fit its target type
     fails the write (ANSI casts), instead of landing as null.
     """
-    from pyspark.sql.types import StructType
-
     target = StructType.fromDDL(ddl)
     missing = [f.name for f in target.fields if f.name not in df.columns]
     if missing:

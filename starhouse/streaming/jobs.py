@@ -20,7 +20,6 @@ from starhouse.functions.amounts import TOTAL, net_amount
 from starhouse.operators.changes import upsert_latest
 from starhouse.sources.catalog import declared_schema, table_glob
 from starhouse.sources.store import has_table, publish, read_published
-from starhouse.sources.workspace import new_run_id
 
 SHOPPER_TEXT = ["first_name", "last_name", "phone", "email", "street", "city", "state", "zip_code"]
 
@@ -173,7 +172,7 @@ def run_shopper_changes_upsert(changes: DataFrame, shoppers: DataFrame, root: st
         F.lit(False).alias("deleted"),
     )
     if not has_table(spark, root, "shoppers_state"):
-        publish(start, root, "shoppers_state", version=new_run_id())
+        publish(start, root, "shoppers_state")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():

@@ -151,16 +151,6 @@ def test_run_ids_sort_in_creation_order():
     assert ids == sorted(ids) and len(set(ids)) == len(ids)
 
 
-def test_newest_version_wins_even_within_one_second(spark, tmp_path):
-    from starhouse.sources.store import latest_paths, publish, read_published
-
-    root = str(tmp_path)
-    for i in range(5):
-        publish(spark.createDataFrame([(i,)], "v int"), root, "t")
-    assert read_published(spark, root, "t").first().v == 4
-    assert latest_paths(spark, root)["t"].endswith(read_published(spark, root, "t").inputFiles()[0].split("/")[-2])
-
-
 def test_hierarchy_of_150_levels(spark):
     chain = spark.range(1, 152).selectExpr("id", "CASE WHEN id > 1 THEN id - 1 END AS parent")
     assert ancestor_pairs(chain, "id", "parent").count() == 150 * 151 // 2
