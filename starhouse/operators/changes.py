@@ -116,3 +116,32 @@ def version_history(
         .withColumn("version", (F.col("_before") + F.col("_nth")).cast("int"))
         .drop("_chunk", "_opens", "_next_at", "_nth", "_handover_at", "_before")
     )
+
+
+def row_changes(earlier: DataFrame, later: DataFrame, key: str) -> DataFrame:
+    """Rows that differ between two states of a table, by its unique ``key``.
+
+    Returns ``change`` ('inserted', 'updated' or 'deleted'), ``changed_columns`` (for updates,
+    in table order) and the later row, of which deleted ones have only the key. Nulls equal
+    nulls, and text is compared exactly.
+    """
+    values = [c for c in later.columns if c != key]
+
+    def packed(df: DataFrame, side: str) -> DataFrame:
+        return df.select(key, F.struct(F.lit(1).alias("here"), *(F.col(c).alias(f"c{k}") for k, c in enumerate(values))).alias(side))
+
+    old, new = F.col("_old"), F.col("_new")
+    differs = F.array_compact(F.array(*(F.when(~old[f"c{k}"].eqNullSafe(new[f"c{k}"]), F.lit(c)) for k, c in enumerate(values))))
+    updated = old.isNotNull() & new.isNotNull()
+    both = packed(earlier, "_old").join(packed(later, "_new"), key, "full").where(~old.eqNullSafe(new))
+    return both.select(
+        F.when(old.isNull(), "inserted").when(new.isNull(), "deleted").otherwise("updated").alias("change"),
+        F.when(updated, differs).otherwise(F.array().cast("array<string>")).alias("changed_columns"),
+        *(F.col(key) if c == key else new[f"c{values.index(c)}"].alias(c) for c in later.columns),
+    )
+
+
+def apply_row_changes(earlier: DataFrame, changes: DataFrame, key: str) -> DataFrame:
+    """The later state of a table from the earlier one and the output of ``row_changes``."""
+    kept = earlier.join(changes.select(key), key, "left_anti")
+    return kept.unionByName(changes.where("change <> 'deleted'").select(*earlier.columns))

@@ -24,6 +24,23 @@ def filtered_sum(value: str | Column, condition: Column) -> Column:
     return F.sum(F.when(condition, v))
 
 
+def distinct_by_level(df: DataFrame, levels: list[str], column: str, names: list[str]) -> DataFrame:
+    """Distinct values of ``column`` in each group of ``levels`` and in all groups above it.
+
+    ``levels`` go from coarse to fine and are never null; ``names`` are the counts' names in
+    the same order. One row per finest group with a count for each level: distinct counts
+    cannot be summed, so each is taken anew, all from one table without repeats. What is left
+    then is as small as the report, and the coarser counts are read off it by a window.
+    """
+    values = df.select(*levels, column).where(F.col(column).isNotNull()).distinct()
+    depth = sum((1 - F.grouping(c).cast("int") for c in levels), F.lit(0))
+    counts = values.rollup(*levels).agg(F.count_distinct(column).alias("_n"), depth.alias("_depth")).where("_depth > 0")
+    for k, name in enumerate(names, 1):
+        group = Window.partitionBy(*levels[:k])
+        counts = counts.withColumn(name, F.max(F.when(F.col("_depth") == k, F.col("_n"))).over(group))
+    return counts.where(F.col("_depth") == len(levels)).select(*levels, *names)
+
+
 def share_of_total(df: DataFrame, measure: str, within: list[str], total_col: str, share_col: str) -> DataFrame:
     """Add the measure's total over ``within`` groups and each row's share of it (null for a zero total).
 

@@ -14,12 +14,15 @@ from pyspark.sql import functions as F
 
 from starhouse.functions.amounts import TOTAL, ratio
 from starhouse.functions.dates import month_index
-from starhouse.functions.text import match_key
+from starhouse.functions.text import clean_text, match_key, trim_space
 from starhouse.operators.graph import connected_components
+from starhouse.operators.measures import distinct_by_level
 from starhouse.operators.ranking import global_rank
 from starhouse.operators.scalars import attach_scalars
 from starhouse.plans.base import month_grid, order_rollup
 from starhouse.sources.catalog import Source
+from starhouse.sources.store import publish_together, read_published
+from starhouse.sources.workspace import materialize, run_folder
 
 WALK_IN_CUSTOMER = 1
 RFM_AS_OF = "2024-12-31"
@@ -390,7 +393,7 @@ FROM p JOIN s sa ON p.a = sa.product_id JOIN s sb ON p.b = sb.product_id, n
 """
 
 
-def duplicate_shopper_clusters(spark: SparkSession, location: str) -> DataFrame:
+def shopper_clusters(src: Source) -> DataFrame:
     """Shopper records that belong to one person: clusters of two or more, for merging.
 
     Records match on a normalised email, or on normalised first name, last
@@ -398,7 +401,6 @@ def duplicate_shopper_clusters(spark: SparkSession, location: str) -> DataFrame:
     missing). Matching is transitive, so clusters are the connected components
     of records linked through shared match keys.
     """
-    src = Source(spark, location)
     shoppers = src["shoppers"].select(
         "customer_id",
         match_key("email").alias("e"),
@@ -425,6 +427,11 @@ def duplicate_shopper_clusters(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
+def duplicate_shopper_clusters(spark: SparkSession, location: str) -> DataFrame:
+    """Each shopper record that shares its person with others, with the cluster's smallest id and size."""
+    return shopper_clusters(Source(spark, location))
+
+
 DUPLICATE_SHOPPER_CLUSTERS_SQL = r"""
 WITH RECURSIVE n AS (
   SELECT customer_id,
@@ -443,3 +450,108 @@ r(a, b) AS (SELECT a, b FROM e UNION SELECT r.a, e.b FROM r JOIN e ON r.b = e.a)
 c AS (SELECT a AS customer_id, least(a, min(b)) AS cluster_id FROM r GROUP BY a)
 SELECT customer_id, cluster_id, CAST(count(*) OVER (PARTITION BY cluster_id) AS BIGINT) AS cluster_size FROM c
 """
+
+
+def merged_shoppers(shoppers: DataFrame, ids: DataFrame, orders: DataFrame) -> DataFrame:
+    """One row per person from all their shopper records and orders.
+
+    ``ids`` maps every ``customer_id`` to its person's ``merged_id``. Name and address come
+    together from the newest record, so that they fit each other; email and phone each from
+    the newest record that has one.
+    """
+    members = shoppers.join(ids, "customer_id")
+    newest = F.struct("created_at", "customer_id")
+    place = ["first_name", "last_name", "street", "city", "state", "zip_code"]
+
+    def last_known(c: str) -> F.Column:
+        return F.max_by(c, F.when(trim_space(c) != "", newest)).alias(c)
+
+    people = members.groupBy("merged_id").agg(
+        F.count(F.lit(1)).alias("member_count"), F.min("created_at").alias("created_at"),
+        F.max_by(F.struct(*place), newest).alias("p"), last_known("email"), last_known("phone"),
+    ).select("merged_id", "member_count", "created_at", "p.*", "email", "phone")
+    # Orders are counted per old id first: the walk-in account is then one row.
+    history = orders.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("n"), F.min("order_date").alias("first"), F.max("order_date").alias("last")
+    )
+    history = history.join(ids, "customer_id").groupBy("merged_id").agg(
+        F.sum("n").alias("n"), F.min("first").alias("first_order_date"), F.max("last").alias("last_order_date")
+    )
+    text = {c: F.nullif(clean_text(c), F.lit("")).alias(c) for c in [*place, "email", "phone"]}
+    return people.join(history, "merged_id", "left").select(
+        F.col("merged_id").alias("customer_id"), "member_count", text["first_name"], text["last_name"], text["email"], text["phone"],
+        text["street"], text["city"], text["state"], text["zip_code"], "created_at",
+        F.coalesce("n", F.lit(0)).cast("bigint").alias("order_count"), "first_order_date", "last_order_date",
+    )
+
+
+def merge_duplicate_shoppers(spark: SparkSession, location: str) -> DataFrame:
+    """Merge the shopper records of each person, and give them all their orders.
+
+    Publishes the merged customers, the table from every old id to its merged one, and the
+    order headers under merged ids, all at once.
+    """
+    src, root = Source(spark, location), run_folder(spark, "merged_shoppers")
+    shoppers, orders = src["shoppers"], src["order_headers"]
+    ids = shoppers.select("customer_id").join(shopper_clusters(src), "customer_id", "left")
+    ids = materialize(ids.select("customer_id", F.coalesce("cluster_id", "customer_id").alias("merged_id")))
+    renamed = orders.join(ids, "customer_id", "left").withColumn("customer_id", F.coalesce("merged_id", "customer_id"))
+    publish_together(spark, root, {
+        "customers": (merged_shoppers(shoppers, ids, orders), ()),
+        "customer_ids": (ids, ()),
+        "order_headers": (renamed.select(*orders.columns), ()),
+    })
+    return read_published(spark, root, "customers")
+
+
+def _clean_sql(c: str) -> str:
+    return rf"nullif(nfc_normalize(regexp_replace({c}, '^[\s\p{{Z}}]+|[\s\p{{Z}}]+$', '', 'g')), '')"
+
+
+def _newest_sql(c: str, where: str = "true") -> str:
+    return f"{_clean_sql(f'arg_max({c}, (created_at, s.customer_id)) FILTER ({where})')} AS {c}"
+
+
+MERGE_DUPLICATE_SHOPPERS_SQL = f"""
+WITH k AS ({DUPLICATE_SHOPPER_CLUSTERS_SQL}),
+i AS (SELECT s.customer_id, coalesce(k.cluster_id, s.customer_id) AS m FROM shoppers s LEFT JOIN k ON s.customer_id = k.customer_id),
+t AS (SELECT customer_id, created_at, email, phone, {", ".join(f"coalesce({c}, '') AS {c}" for c in ("first_name", "last_name", "street", "city", "state", "zip_code"))} FROM shoppers),
+o AS (SELECT i.m, count(*) AS n, min(order_date) AS a, max(order_date) AS b FROM order_headers h JOIN i ON h.customer_id = i.customer_id GROUP BY 1),
+p AS (SELECT i.m AS customer_id, count(*) AS member_count, {_newest_sql("first_name")}, {_newest_sql("last_name")},
+             {_newest_sql("email", f"{_clean_sql('email')} IS NOT NULL")}, {_newest_sql("phone", f"{_clean_sql('phone')} IS NOT NULL")},
+             {_newest_sql("street")}, {_newest_sql("city")}, {_newest_sql("state")}, {_newest_sql("zip_code")}, min(created_at) AS created_at
+      FROM t s JOIN i ON s.customer_id = i.customer_id GROUP BY 1)
+SELECT p.*, coalesce(o.n, 0) AS order_count, o.a AS first_order_date, o.b AS last_order_date
+FROM p LEFT JOIN o ON p.customer_id = o.m
+"""
+
+
+def store_share_of_distinct_customers(spark: SparkSession, location: str) -> DataFrame:
+    """Each store's share of the distinct customers of its state and of the chain, per order year.
+
+    A customer of several stores counts once in the coarser numbers, so shares can add up to
+    more than 1.
+    """
+    src = Source(spark, location)
+    states = src["stores"].select("store_id", "state")
+    orders = src["order_headers"].select("store_id", F.year("order_date").alias("order_year"), "customer_id")
+    placed = orders.join(states, "store_id", "left").withColumn("state", F.coalesce("state", F.lit("Unknown")))
+    counts = distinct_by_level(
+        placed, ["order_year", "state", "store_id"], "customer_id", ["chain_customers", "state_customers", "customers"]
+    )
+    return counts.select(
+        "store_id", "order_year", "state", "customers", "state_customers", "chain_customers",
+        ratio("customers", "state_customers").alias("share_of_state"), ratio("customers", "chain_customers").alias("share_of_chain"),
+    )
+
+
+STORE_SHARE_OF_DISTINCT_CUSTOMERS_SQL = """
+WITH o AS (SELECT h.store_id, CAST(year(h.order_date) AS INT) AS order_year, coalesce(s.state, 'Unknown') AS state, h.customer_id
+           FROM order_headers h LEFT JOIN stores s ON h.store_id = s.store_id WHERE h.customer_id IS NOT NULL),
+a AS (SELECT order_year, count(DISTINCT customer_id) AS n FROM o GROUP BY 1),
+b AS (SELECT order_year, state, count(DISTINCT customer_id) AS n FROM o GROUP BY 1, 2),
+c AS (SELECT store_id, order_year, state, count(DISTINCT customer_id) AS n FROM o GROUP BY 1, 2, 3)
+SELECT c.store_id, c.order_year, c.state, c.n AS customers, b.n AS state_customers, a.n AS chain_customers,
+       c.n / b.n AS share_of_state, c.n / a.n AS share_of_chain
+FROM c JOIN b ON c.order_year = b.order_year AND c.state = b.state JOIN a ON c.order_year = a.order_year
+"""

@@ -60,6 +60,10 @@ class Measure:
     fact: str
     aggregate: Callable[[], Column]
     additive: bool = True
+    #: The column whose distinct values are counted, for measures that do so.
+    distinct: str | None = None
+    #: The measures that are divided, for ratios.
+    ratio: tuple[str, str] | None = None
 
 
 @dataclass(frozen=True)
@@ -104,10 +108,10 @@ MEASURES = {
         Measure("gross_revenue", "fact_sales", lambda: F.sum("gross_amount").cast("decimal(38,2)")),
         Measure("line_count", "fact_sales", lambda: F.count(F.lit(1))),
         Measure("units_sold", "fact_sales", lambda: F.sum("quantity").cast("bigint")),
-        Measure("order_count", "fact_sales", lambda: F.count_distinct("order_id"), additive=False),
+        Measure("order_count", "fact_sales", lambda: F.count_distinct("order_id"), additive=False, distinct="order_id"),
         Measure("avg_order_value", "fact_sales",
                 lambda: F.try_divide(F.sum("net_amount").cast("double"), F.count_distinct("order_id").cast("double")),
-                additive=False),
+                additive=False, ratio=("net_revenue", "order_count")),
         Measure("completed_revenue", "fact_sales",
                 lambda: F.sum(F.when(F.col("order_status") == 4, F.col("net_amount"))).cast(TOTAL)),
         Measure("rejected_revenue", "fact_sales",

@@ -85,7 +85,7 @@ def write(
 
 def commit(spark: SparkSession, root: str, writes: list[Written], batch: str | None = None) -> int:
     """Make writes visible together; returns the commit's number."""
-    number = 1 + max((r.number for r in _log(spark, root)), default=0)
+    number = 1 + last_commit(spark, root)
     rows = [
         (number, batch, w.table_name, w.folder, list(w.partition_by), list(w.partitions), None if w.replaces is None else list(w.replaces), w.columns)
         for w in writes
@@ -138,6 +138,11 @@ def _log(spark: SparkSession, root: str) -> list[Row]:
     return sorted(rows, key=lambda r: r.number)
 
 
+def last_commit(spark: SparkSession, root: str) -> int:
+    """The number of the newest commit under ``root``, 0 if there is none."""
+    return max((r.number for r in _log(spark, root)), default=0)
+
+
 def batches_done(spark: SparkSession, root: str) -> set[str]:
     """Names of the batches that commits under ``root`` have loaded."""
     return {r.batch for r in _log(spark, root) if r.batch is not None}

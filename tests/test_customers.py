@@ -7,6 +7,14 @@ from tests.oracle import assert_matches, assert_schema
 SCALES = ["sf0.001", "odd"]
 
 CASES = {
+    "merge_duplicate_shoppers": (
+        customers.merge_duplicate_shoppers,
+        customers.MERGE_DUPLICATE_SHOPPERS_SQL,
+        ["customer_id"],
+        "customer_id bigint, member_count bigint, first_name string, last_name string, email string, phone string, "
+        "street string, city string, state string, zip_code string, created_at timestamp_ntz, order_count bigint, "
+        "first_order_date date, last_order_date date",
+    ),
     "customer_rfm_scores": (
         customers.customer_rfm_scores,
         customers.CUSTOMER_RFM_SCORES_SQL,

@@ -6,6 +6,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from starhouse.operators.changes import apply_row_changes, row_changes
 from starhouse.operators.calendars import build_calendar
 from starhouse.operators.graph import connected_components
 from starhouse.operators.hierarchy import ancestor_pairs
@@ -154,3 +155,14 @@ def test_run_ids_sort_in_creation_order():
 def test_hierarchy_of_150_levels(spark):
     chain = spark.range(1, 152).selectExpr("id", "CASE WHEN id > 1 THEN id - 1 END AS parent")
     assert ancestor_pairs(chain, "id", "parent").count() == 150 * 151 // 2
+
+
+def test_row_changes_name_columns_and_rebuild_the_later_table(spark):
+    ddl = "id int, a string, b int"
+    old = spark.createDataFrame([(1, "x", None), (2, "y", 2), (3, None, 3), (4, "z", 4), (5, "é", 5)], ddl)
+    new = spark.createDataFrame([(1, "x", None), (2, "Y", None), (3, None, 3), (5, "e\u0301", 5), (6, None, None)], ddl)
+    changes = row_changes(old, new, "id")
+    got = {r.id: (r.change, r.changed_columns) for r in changes.collect()}
+    assert got == {2: ("updated", ["a", "b"]), 4: ("deleted", []), 5: ("updated", ["a"]), 6: ("inserted", [])}
+    later = apply_row_changes(old, changes, "id")
+    assert later.exceptAll(new).count() == 0 and new.exceptAll(later).count() == 0
