@@ -14,9 +14,9 @@ from starhouse.sources.catalog import (
     SchemaDriftError,
     declared_columns,
     Source,
-    compare_schemas,
+    compare_files,
     declared_schema,
-    stored_schema,
+    table_path,
 )
 
 # The management link of staff members, a self-reference not found by name.
@@ -74,7 +74,7 @@ def schema_report(spark: SparkSession, location: str, declared: dict[str, str] |
     for table, ddl in declared.items():
         from pyspark.sql.types import StructType
 
-        cmp = compare_schemas(table, stored_schema(spark, location, table), StructType.fromDDL(ddl))
+        cmp = compare_files(spark.read.parquet(table_path(location, table)), table, StructType.fromDDL(ddl))
         rows.append((table, cmp.declared_columns, cmp.stored_columns, len(cmp.missing), len(cmp.extra),
                      len(cmp.type_mismatches), cmp.ok))
     return spark.createDataFrame(
@@ -93,7 +93,7 @@ def require_source_schemas(spark: SparkSession, location: str) -> None:
     """Stop a load when any source table drifted from its declared schema."""
     bad = []
     for table in SOURCE_TABLES:
-        cmp = compare_schemas(table, stored_schema(spark, location, table), declared_schema(table))
+        cmp = compare_files(spark.read.parquet(table_path(location, table)), table, declared_schema(table))
         if not cmp.ok:
             bad.append(f"{table}: missing {cmp.missing}, extra {cmp.extra}, mismatched {cmp.type_mismatches}")
     if bad:

@@ -1,7 +1,7 @@
 """The source database: its tables and feeds, their declared schemas and keys.
 
 The source is read-only. Each table is one Parquet dataset named
-``<location>/<table>.parquet``. A read first compares the stored schema (taken
+``<location>/<table>.parquet``. A read first compares the schema of each file (taken
 from the Parquet footers, no rows read) with the declared one and stops on any
 drift, so a changed extract never flows silently into the warehouse.
 """
@@ -14,6 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from starhouse.sources.footers import distinct_schemas
+
 # Declared schema of each source table, as documented for the extracts.
 DECLARED_SCHEMAS: dict[str, str] = {
     "categories": "category_id int, category_name string",
@@ -120,9 +122,21 @@ def compare_schemas(table: str, stored: StructType, declared: StructType) -> Sch
     )
 
 
-def stored_schema(spark: SparkSession, location: str, table: str) -> StructType:
-    """The schema kept in the Parquet footers; reads no rows."""
-    return spark.read.parquet(table_path(location, table)).schema
+def compare_files(df: DataFrame, table: str, declared: StructType) -> SchemaComparison:
+    """The declared schema against that of every file behind ``df``; reads no rows.
+
+    A column is missing, extra or mistyped if it is so in any file.
+    """
+    stored = distinct_schemas(df)
+    found = [compare_schemas(table, schema, declared) for schema in stored]
+
+    def any_of(what: str) -> tuple[str, ...]:
+        return tuple(dict.fromkeys(name for c in found for name in getattr(c, what)))
+
+    return SchemaComparison(
+        table, len(declared), len({f.name for schema in stored for f in schema}),
+        any_of("missing"), any_of("extra"), any_of("type_mismatches"),
+    )
 
 
 def read_table(
@@ -136,7 +150,7 @@ def read_table(
     """
     declared = declared if declared is not None else declared_schema(table)
     df = spark.read.parquet(table_path(location, table))
-    cmp = compare_schemas(table, df.schema, declared)
+    cmp = compare_files(df, table, declared)
     if cmp.missing or cmp.type_mismatches:
         raise SchemaDriftError(
             f"{table}: missing {list(cmp.missing)}, type mismatches {list(cmp.type_mismatches)}"
