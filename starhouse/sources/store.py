@@ -196,6 +196,15 @@ def has_table(spark: SparkSession, root: str, table: str) -> bool:
     return table in published_tables(spark, root)
 
 
+def remove(spark: SparkSession, root: str, writes: list[Written]) -> None:
+    """Delete what this run wrote and readers no longer need; folders that still count are kept."""
+    needed = {f"{t.home}/{f}".split(f"/{_VERSION}=")[1].split("/")[0] for t in published_tables(spark, root).values() for f in t.folders}
+    for w in writes:
+        if w.folder.removeprefix(f"{_VERSION}=") not in needed:
+            path = spark._jvm.org.apache.hadoop.fs.Path(f"{_home(root, w.table_name)}/{w.folder}")
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def conform_to(df: DataFrame, ddl: str) -> DataFrame:
     """Project ``df`` onto a fixed target schema: exact column names, cast to the target types.
 

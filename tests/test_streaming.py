@@ -7,7 +7,9 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from starhouse.sources.catalog import Source
+from starhouse.sources.store import last_commit
 from starhouse.streaming import jobs
+from starhouse.streaming.merged import MergedTable
 from tests.conftest import data_dir
 from tests.oracle import assert_matches, assert_schema
 
@@ -123,3 +125,35 @@ def test_shopper_upsert_late_changes_and_restart(spark, tmp_path):
     _deliver(high.limit(20), inbox, "c")
     final = run()
     assert_matches(final, data_dir("odd"), jobs.STREAM_SHOPPER_CHANGES_UPSERT_SQL, ["customer_id"])
+
+
+def test_compacted_tables_match_and_streams_go_on(spark, tmp_path):
+    df = jobs.compact_streamed_tables(spark, data_dir("odd"))
+    assert_schema(df, "table_name string, changes bigint, rows_before bigint, rows_after bigint, matches boolean, "
+                      "files_before bigint, files_after bigint")
+    assert all(r.files_after <= r.files_before for r in df.collect())
+    assert_matches(df.drop("files_before", "files_after"), data_dir("odd"), jobs.COMPACT_STREAMED_TABLES_SQL, ["table_name"])
+
+    counts, inbox, root = Source(spark, data_dir("odd"))["stock_counts"], str(tmp_path / "inbox"), str(tmp_path / "out")
+    run = lambda: jobs.run_stock_latest_state(
+        jobs.stream_table(spark, inbox + "/*", "stock_counts", 1), root, str(tmp_path / "progress"))
+    for k in range(3):
+        _deliver(counts.where(F.col("count_id") % 3 == k), inbox, str(k))
+        final, table = run(), jobs.stock_table(root)
+        table.compact(spark)
+        assert table.files(spark) == 1
+        last = last_commit(spark, root)
+        table.compact(spark)
+        assert last_commit(spark, root) == last
+    assert_matches(run(), data_dir("odd"), jobs.STREAM_STOCK_LATEST_STATE_SQL, ["store_id", "product_id"])
+
+
+def test_a_replayed_batch_is_added_once_and_old_files_go(spark, tmp_path):
+    table = MergedTable(str(tmp_path), "t", lambda rows: rows.groupBy("k").agg(F.sum("v").alias("v")))
+    for batch in ("0", "1", "1"):
+        table.add(spark.createDataFrame([(1, 5), (2, 1)], "k int, v long"), batch)
+    assert sorted(map(tuple, table.read(spark).collect())) == [(1, 10), (2, 2)]
+    table.compact(spark)
+    table.remove_old_files(spark)
+    assert len(os.listdir(tmp_path / "t")) == 1
+    assert sorted(map(tuple, table.read(spark).collect())) == [(1, 10), (2, 2)]
