@@ -76,15 +76,15 @@ def without_repeated_passages(
     null ones too, stay as they are.
     """
     copied, changed = _judged(_rows(docs, id_col, text_col), length)
-    # Names that no column of a caller has.
-    copied = copied.select(F.col("t1").alias("_c1"), F.col("t2").alias("_c2"), F.lit("").alias("_copied"))
-    changed = changed.select(F.col("t1").alias("_p1"), F.col("t2").alias("_p2"), F.col("kept").alias("_kept"))
+    copied = copied.select("t1", "t2", F.lit("").alias("text"))
+    changed = changed.select("t1", "t2", "kept")
     data = docs[text_col].cast("binary")
     t1, t2 = F.xxhash64(data), F.xxhash64(F.lit(1), data)
-    joined = docs.join(copied, (t1 == F.col("_c1")) & (t2 == F.col("_c2")), "left").join(
-        changed, (t1 == F.col("_p1")) & (t2 == F.col("_p2")), "left"
+    # Columns are named through their tables, since a caller may have any names.
+    joined = docs.join(copied, (t1 == copied["t1"]) & (t2 == copied["t2"]), "left").join(
+        changed, (t1 == changed["t1"]) & (t2 == changed["t2"]), "left"
     )
-    text = F.coalesce("_copied", _readable("_kept"), docs[text_col])
+    text = F.coalesce(copied["text"], _readable(changed["kept"]), docs[text_col])
     return joined.select(*(text.alias(c) if c == text_col else docs[c] for c in docs.columns))
 
 

@@ -61,9 +61,11 @@ def components_in_buckets(
         if turn < _TURNS:
             pairs = _with_one(mixed, turn)
         else:
-            rare = _rare_shingles(mixed.select("node").distinct(), sets, percent)
+            rare = saved(_rare_shingles(mixed.select("node").distinct(), sets, percent), "similar-rare")
             sizes = sets.select("node", "n", "signature")
-            pairs = _with_all(saved(_mixed(_members(rare), found).join(sizes, "node"), "similar-sized"), percent)
+            places = rare.select("node", "key", "place")
+            mixed = _mixed(_members(rare.select("node", "key")), found).join(places, ["node", "key"]).join(sizes, "node")
+            pairs = _with_all(saved(mixed, "similar-sized"), percent)
         pairs = saved(pairs.join(tested, ["a", "b"], "left_anti"), "similar-pairs")
         more = saved(_similar(pairs, sets, percent), "similar-links")
         if not more.isEmpty():
@@ -166,19 +168,27 @@ def _with_one(mixed: DataFrame, turn: int) -> DataFrame:
 
 
 def _with_all(mixed: DataFrame, percent: int) -> DataFrame:
-    """All pairs of one bucket's members that are in different components and may be similar."""
+    """All pairs of one bucket's members that are in different components and may be similar.
+
+    The bucket of the first shingle that two sets share shows how much they can share at
+    most: what each has from there on. Other buckets need not find them again.
+    """
     few, every = mixed.where("component <> main").alias("f"), mixed.alias("m")
+    rest = F.least(*(F.col(f"{x}.n") - F.col(f"{x}.place") for x in "fm"))
     across = (
         (F.col("f.key") == F.col("m.key"))
         & (F.col("f.component") != F.col("m.component"))
         & ((F.col("m.component") == F.col("m.main")) | (F.col("f.node") < F.col("m.node")))
+        & ((100 + percent) * rest >= percent * (F.col("f.n") + F.col("m.n")))
         & _may_be_similar("f", "m", percent)
     )
     return few.join(every, across).select(*_pair("f.node", "m.node")).distinct()
 
 
 def _rare_shingles(nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """``node, key`` for the rarest shingles of each set, so many that similar sets share one.
+    """``node, key, place`` for the rarest shingles of each set, so many that similar sets share one.
+
+    Keys sort as the shingles do, and ``place`` counts the set's shingles before each.
 
     Of n shingles in any common order, similar sets share one of the first
     n - ceil(n * percent / 100) + 1. With the rarest first, copies with many changes
@@ -195,10 +205,10 @@ def _rare_shingles(nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame
     return (
         each.join(times, "key")
         .groupBy("node")
-        .agg(order.alias("order"), (first - alone).alias("first"))
+        .agg(order.alias("order"), (first - alone).alias("first"), alone.alias("alone"))
         .where("first > 0")
-        .select("node", F.explode(F.slice("order", F.lit(1), F.col("first"))).alias("at"))
-        .select("node", "at.key")
+        .select("node", "alone", F.posexplode(F.slice("order", F.lit(1), F.col("first"))).alias("at", "key"))
+        .select("node", "key", (F.col("alone") + F.col("at")).alias("place"))
     )
 
 
