@@ -11,6 +11,7 @@ from __future__ import annotations
 import base64
 import heapq
 import os
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -89,27 +90,35 @@ class Codec:
         return [self.slots[slot]] if slot >= 0 else self._merged(word)
 
     def _merged(self, word: bytes) -> list[int]:
-        n = len(word)
-        parts: list[bytes | None] = [word[k : k + 1] for k in range(n)]
-        after, before = list(range(1, n + 1)), list(range(-1, n - 1))
-        heap = [(rank, k, 2) for k in range(n - 1) if (rank := self.ranks.get(word[k : k + 2])) is not None]
+        n, rank_of = len(word), self.ranks.get
+        after, before = list(range(1, n + 2)), list(range(-1, n))
+        # The rank of the pair that starts at each place, -1 where none does.
+        pairs = [rank_of(word[k : k + 2], -1) for k in range(n)]
+        pairs[n - 1 :] = [-1]
+        heap = [rank * n + k for k, rank in enumerate(pairs) if rank >= 0]
         heapq.heapify(heap)
         while heap:
-            _, left, size = heapq.heappop(heap)
-            right = after[left]
-            if parts[left] is None or right >= n or len(parts[left]) + len(parts[right]) != size:
+            rank, left = divmod(heapq.heappop(heap), n)
+            if pairs[left] != rank:
                 continue  # one of the two has been merged since
-            parts[left] += parts[right]
-            parts[right] = None
-            after[left] = following = after[right]
-            if following < n:
-                before[following] = left
-            for a in (before[left], left):
-                if a >= 0 and after[a] < n:
-                    pair = parts[a] + parts[after[a]]
-                    if (rank := self.ranks.get(pair)) is not None:
-                        heapq.heappush(heap, (rank, a, len(pair)))
-        return [self.ranks[part] for part in parts if part is not None]
+            right = after[left]
+            after[left] = end = after[right]
+            pairs[right] = pairs[left] = -1
+            if end < n:
+                before[end] = left
+                pairs[left] = rank = rank_of(word[left : after[end]], -1)
+                if rank >= 0:
+                    heapq.heappush(heap, rank * n + left)
+            if left:
+                start = before[left]
+                pairs[start] = rank = rank_of(word[start:end], -1)
+                if rank >= 0:
+                    heapq.heappush(heap, rank * n + start)
+        ids, at = [], 0
+        while at < n:
+            ids.append(self.ranks[word[at : after[at]]])
+            at = after[at]
+        return ids
 
     def decode(self, ids: list[int]) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids))
@@ -125,7 +134,7 @@ class _Seen(dict):
         self.codec = codec
 
     def __missing__(self, word: str) -> bytes:
-        ids = np.array(self.codec.encode_word(word.encode()), np.int32).tobytes()
+        ids = array("i", self.codec.encode_word(word.encode())).tobytes()
         if len(word) < 100:
             self[word] = ids
         return ids
