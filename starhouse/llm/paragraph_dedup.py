@@ -1,9 +1,15 @@
-"""Removal of paragraphs that occur again, exactly or nearly.
+"""Removal of paragraphs, and passages inside them, that occur again in any document.
+
+A line is a paragraph. Two long ones may share a passage and differ around it, so lines
+are cut where their own words say so: before each word pair whose hash is the smallest
+around. A passage is then cut alike wherever it stands, but for its ends.
 
 Paragraphs are compared as sets of five-word shingles. MinHash values in bands bring
 similar ones together; the number of bands follows from the similarity wanted and the
 share of similar pairs that may be missed. What meets is confirmed by exact Jaccard
 similarity, and confirmed links form clusters of which the first paragraph stays.
+Short phrases that many authors use are reported but stay: only runs of repeated
+paragraphs with enough words are removed.
 """
 
 from __future__ import annotations
@@ -13,17 +19,21 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starhouse.llm import shingles
 from starhouse.llm.similar_sets import SIMILAR_PERCENT, components_in_buckets
 from starhouse.llm.storage import saved, table
 
-#: Shorter paragraphs have no whole shingle.
-LEAST_WORDS = shingles.WORDS
-BAND_WIDTH = 4
+#: A cut needs the smallest hash among this many word pairs on either side.
+REACH = 7
+#: Shorter runs of repeated paragraphs stay. In words.
+LEAST_REMOVED = 24
+BAND_WIDTH = 2
 MISSED = 0.001
+_SET = ["set_a", "set_b"]
+_PLACE = ["id", "version", "paragraph"]
 
 
 def tuned_bands(percent: int, width: int = BAND_WIDTH, missed: float = MISSED) -> int:
@@ -32,63 +42,166 @@ def tuned_bands(percent: int, width: int = BAND_WIDTH, missed: float = MISSED) -
 
 
 def repeated_paragraphs(
-    docs: DataFrame,
-    id_col: str = "doc_id",
-    text_col: str = "text",
-    percent: int = SIMILAR_PERCENT,
-    least_words: int = LEAST_WORDS,
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = SIMILAR_PERCENT
 ) -> DataFrame:
-    """Cluster the paragraphs of all documents that are similar to another one.
+    """All paragraphs of five words or more that are similar to another one.
 
-    A paragraph is a line with at least ``least_words`` words. Returns one row per
-    paragraph in a cluster of two or more: the id, ``paragraph`` (its line, from 0),
-    ``n_words``, ``cluster_id`` and ``kept``, true for the paragraph of the cluster that
-    comes first by id and line. Null and empty texts and rows with a null id have no
-    paragraphs. Rows that repeat an id and a text are counted once.
+    Returns ``id, version, paragraph, start, size, n_words, kept``: the document's id and
+    the ``xxhash64`` of its text, the paragraph's number in it, its first byte, its bytes and
+    words, and whether it comes first of its cluster by id and place. Null and empty texts
+    and rows with a null id have no paragraphs. Rows that repeat an id and a text count once.
     """
-    rows = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    lines = rows.select("id", F.posexplode(F.split("text", "\n")).alias("line", "text")).where(F.length("text") >= 2 * least_words - 1)
-    bands = tuned_bands(percent)
-    sketches = saved(lines.mapInArrow(_sketches(bands, least_words), "id long, line int, n_words int, set_id binary, bands array<long>"), "paragraph-sketches")
-    first = sketches.groupBy("set_id").agg(F.min(F.struct("id", "line")).alias("first"))
-    nodes = saved(first.withColumn("node", F.monotonically_increasing_id()), "paragraph-nodes")
-    found = sketches.join(nodes, "set_id").where((F.col("id") == F.col("first.id")) & (F.col("line") == F.col("first.line")))
-    keys = found.select("node", F.explode("bands").alias("key"))
+    texts = docs.where(F.col(id_col).isNotNull()).select(
+        F.col(id_col).cast("long").alias("id"), F.xxhash64(text_col).alias("version"), F.col(text_col).alias("text")
+    )
+    sketches = saved(texts.where("text <> ''").mapInArrow(_sketches(tuned_bands(percent)), _SKETCHES), "paragraph-sketches")
+    place = F.struct(*_PLACE)
+    sets = sketches.groupBy(*_SET).agg(F.min(place).alias("first"), F.max(place).alias("last"))
+    nodes = saved(sets.withColumn("node", F.monotonically_increasing_id()), "paragraph-nodes")
+    keys = sketches.join(nodes, _SET).where(place == F.col("first")).select("node", F.explode("bands").alias("key"))
 
     def fetch(wanted: DataFrame) -> DataFrame:
-        places = nodes.join(wanted, "node").select("node", F.col("first.id").alias("id"), F.col("first.line").alias("line"))
-        return lines.join(places, ["id", "line"]).select("node", "text").dropDuplicates(["node"])
-
-    clusters = components_in_buckets(keys, fetch, percent)
-    named = saved(nodes.join(clusters, "node", "left").select("set_id", F.coalesce("component", "node").alias("cluster_id")), "paragraph-clusters")
-    members = saved(sketches.select("id", "line", "n_words", "set_id").distinct().join(named, "set_id").drop("set_id"), "paragraph-members")
-    several = members.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("id", "line")).alias("first")).where("n > 1")
-    return members.join(saved(several, "paragraph-several"), "cluster_id").select(
-        F.col("id").alias(id_col), F.col("line").alias("paragraph"), "n_words", "cluster_id", (F.struct("id", "line") == F.col("first")).alias("kept")
+        places = nodes.join(wanted, "node").select("node", "first.*")
+        spans = sketches.join(places, _PLACE).select("node", "id", "version", "start", "size")
+        cut = F.expr("cast(substring(cast(text as binary), start + 1, size) as string)")
+        return texts.join(spans, ["id", "version"]).select("node", cut.alias("text")).dropDuplicates(["node"])
+
+    linked = components_in_buckets(keys, fetch, percent)
+    named = nodes.join(linked, "node", "left").withColumn("cluster", F.coalesce("component", "node"))
+    named = saved(named.select(*_SET, "cluster", "first", "last"), "paragraph-clusters")
+    several = named.groupBy("cluster").agg(F.min("first").alias("kept"), F.max("last").alias("end")).where("kept < end")
+    repeated = saved(named.join(several, "cluster").select(*_SET, "kept"), "paragraph-repeated")
+    return (
+        sketches.drop("bands")
+        .join(repeated, _SET)
+        .select(*_PLACE, "start", "size", "n_words", (place == F.col("kept")).alias("kept"))
+        .dropDuplicates(_PLACE)
     )
 
 
-def _sketches(bands: int, least_words: int):
+def removals(paragraphs: DataFrame, least_words: int = LEAST_REMOVED) -> DataFrame:
+    """What to remove from each document, given its repeated paragraphs.
+
+    Repeated paragraphs next to each other form a run. In runs of ``least_words`` words or
+    more, all paragraphs go but those that come first of their cluster. Returns ``id, version``
+    with ``spans`` (arrays of ``start, size`` in bytes, in order), ``n_repeated``, the bytes of
+    these runs with what stays of them, and ``n_short``, the bytes of shorter ones.
+    """
+    document = Window.partitionBy("id", "version")
+    run = F.col("paragraph") - F.row_number().over(document.orderBy("paragraph"))
+    words = F.sum("n_words").over(Window.partitionBy("id", "version", "run"))
+    long = F.col("words") >= least_words
+    return (
+        paragraphs.withColumn("run", run)
+        .withColumn("words", words)
+        .groupBy("id", "version")
+        .agg(
+            F.sort_array(F.collect_list(F.when(long & ~F.col("kept"), F.struct("start", "size")))).alias("spans"),
+            F.sum(F.when(long, F.col("size")).otherwise(0)).alias("n_repeated"),
+            F.sum(F.when(~long, F.col("size")).otherwise(0)).alias("n_short"),
+        )
+    )
+
+
+def without_repeated_paragraphs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` with repeated paragraphs cut from ``text_col``; all rows, columns and other bytes stay."""
+    found = removals(repeated_paragraphs(docs, id_col, text_col)).where(F.size("spans") > 0)
+    found = found.select(F.struct("id", "version").alias("of"), "spans")
+    text = F.col(f"docs.{text_col}")
+    own = F.struct(F.col(f"docs.{id_col}").cast("long").alias("id"), F.xxhash64(text).alias("version"))
+
+    @F.pandas_udf("string")
+    def cut(texts, spans):
+        return texts.combine(spans, lambda text, gone: text if gone is None else _without(text, gone))
+
+    columns = [cut(text, "found.spans").alias(c) if c == text_col else F.col(f"docs.`{c}`") for c in docs.columns]
+    return docs.alias("docs").join(found.alias("found"), own == F.col("found.of"), "left").select(*columns)
+
+
+def _without(text: str, spans) -> str:
+    data, kept, at = text.encode(), [], 0
+    for span in spans:
+        kept.append(data[at : span["start"]])
+        at = span["start"] + span["size"]
+    return b"".join([*kept, data[at:]]).decode()
+
+
+_SKETCHES = "id long, version long, paragraph int, start int, size int, n_words int, set_a long, set_b long, bands array<long>"
+
+
+def _sketches(bands: int):
     by = shingles.multipliers(bands * BAND_WIDTH, seed=3)
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column(2).to_pylist()
-            words = [len(text.split()) for text in texts]
-            rows = [row for row, n in enumerate(words) if n >= least_words]
-            ids, keys = [], []
-            for found in shingles.shingle_sets(texts[row] for row in rows):
-                ids.append(shingles.set_id(found))
-                keys.append(shingles.band_keys(shingles.min_hashes(found, by), BAND_WIDTH, tag=0))
-            flat = np.array(keys, np.int64).reshape(-1)
-            lists = pa.ListArray.from_arrays(pa.array(np.arange(len(rows) + 1, dtype=np.int32) * bands), pa.array(flat))
-            own = batch.select([0, 1]).take(pa.array(rows, pa.int64()))
-            columns = [*own.columns, pa.array([words[row] for row in rows], pa.int32()), pa.array(ids, pa.binary()), lists]
-            yield pa.RecordBatch.from_arrays(columns, names=["id", "line", "n_words", "set_id", "bands"])
+            row = 0
+            for words in shingles.hashed_words(x.as_py() for x in batch.column(2)):
+                first, last = _paragraphs(words)
+                if len(first):
+                    text = np.searchsorted(words.texts, first, "right") - 1
+                    start = words.starts[first] - words.offsets[text]
+                    number = np.arange(len(first)) - np.searchsorted(text, text)
+                    ids, keys = _compared(words, first, last, by)
+                    lists = pa.ListArray.from_arrays(pa.array(np.arange(len(first) + 1, dtype=np.int32) * bands), pa.array(keys.reshape(-1)))
+                    own = batch.select([0, 1]).take(pa.array(row + text))
+                    numbers = [number, start, words.ends[last] - words.starts[first], last - first + 1]
+                    columns = [*own.columns, *(pa.array(x.astype(np.int32)) for x in numbers), *map(pa.array, ids), lists]
+                    yield pa.RecordBatch.from_arrays(columns, schema=_schema)
+                row += len(words.texts) - 1
 
     return sketch
 
 
+_schema = pa.schema(
+    [("id", pa.int64()), ("version", pa.int64())]
+    + [(name, pa.int32()) for name in ("paragraph", "start", "size", "n_words")]
+    + [("set_a", pa.int64()), ("set_b", pa.int64()), ("bands", pa.list_(pa.int64()))]
+)
+
+
+def _paragraphs(words: shingles.Words) -> tuple[np.ndarray, np.ndarray]:
+    """First and last word of each paragraph with a whole shingle."""
+    n = len(words.hashes)
+    begins = np.diff(words.lines, prepend=-1) != 0
+    if n > 2 * REACH + 1:
+        pairs = shingles.mix(words.hashes[:-1] + shingles.mix(words.hashes[1:]))  # pairs[k] ends with word k + 1
+        middle = pairs[REACH:-REACH]
+        smallest = words.lines[: len(middle)] == words.lines[2 * REACH + 1 :]
+        for k in range(1, REACH + 1):
+            smallest &= (middle < pairs[REACH - k : -REACH - k]) & (middle <= pairs[REACH + k : n - 1 - REACH + k])
+        begins[REACH + 1 : n - REACH] |= smallest
+    first = np.flatnonzero(begins)
+    last = np.append(first[1:], n) - 1
+    whole = last - first + 1 >= shingles.WORDS
+    return first[whole], last[whole]
+
+
+def _compared(words: shingles.Words, first: np.ndarray, last: np.ndarray, by: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+    """Two 64-bit sums that name each paragraph's set of shingles, and its band keys."""
+    counts = last - first + 2 - shingles.WORDS
+    ends = np.cumsum(counts)
+    owner = np.repeat(np.arange(len(first)), counts)
+    found = words.windows()[np.arange(ends[-1]) + np.repeat(first - ends + counts, counts)]
+    order = np.lexsort((found, owner))
+    found = found[order]  # still by owner
+    new = np.append(True, (found[1:] != found[:-1]) | (owner[1:] != owner[:-1]))
+    starts = ends - counts
+    ids = [np.add.reduceat(np.where(new, shingles.mix(found + np.uint64(k)), np.uint64(0)), starts).view(np.int64) for k in (1, 2)]
+    low = (found >> np.uint64(32)).astype(np.uint32)
+    hashes = np.stack([np.minimum.reduceat(low * x, starts) for x in by], axis=1)
+    return ids, shingles.band_keys(hashes, BAND_WIDTH, tag=0)
+
+
 def find_repeated_paragraphs(spark: SparkSession, location: str) -> DataFrame:
-    """Clusters of repeated paragraphs among all documents."""
-    return repeated_paragraphs(table(spark, location, "documents"))
+    """Bytes of repeated paragraphs in every document, and of those that go."""
+    docs = table(spark, location, "documents").select("doc_id", "text")
+    found = saved(removals(repeated_paragraphs(docs)), "paragraph-removals")
+    sizes = docs.select("doc_id", F.xxhash64("text").alias("version"), F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["size"])
+    return sizes.join(found.withColumnRenamed("id", "doc_id"), ["doc_id", "version"], "left").select(
+        "doc_id",
+        "n_bytes",
+        F.coalesce(removed, F.lit(0)).alias("n_removed"),
+        F.coalesce(F.size("spans"), F.lit(0)).cast("long").alias("n_paragraphs"),
+        *(F.coalesce(x, F.lit(0)).alias(x) for x in ("n_repeated", "n_short")),
+    )

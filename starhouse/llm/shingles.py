@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 
@@ -42,12 +43,30 @@ def _chunks(texts: Iterable[str | None]) -> Iterator[list[bytes]]:
         yield batch
 
 
-def shingle_sets(texts: Iterable[str | None], words: int = WORDS) -> Iterator[np.ndarray]:
-    """For each text, the sorted distinct 64-bit hashes of its shingles of ``words`` words.
+@dataclass
+class Words:
+    """The words of some texts, one after another."""
+
+    starts: np.ndarray  #: first byte of each word
+    ends: np.ndarray  #: the byte after each word
+    hashes: np.ndarray
+    lines: np.ndarray  #: number of each word's line
+    offsets: np.ndarray  #: first byte of each text, and the end
+    texts: np.ndarray  #: first word of each text, and the end
 
-    Words are runs of characters other than space, tab and line breaks, with A-Z
-    lower-cased. A text with fewer words has its whole sequence as one shingle; a
-    text without words, or null, has none.
+    def windows(self, words: int = WORDS) -> np.ndarray:
+        """The hash of each ``words`` words in a row: their hashes, each times a multiplier of its place."""
+        places = mix(np.arange(1, words + 1, dtype=np.uint64)) | np.uint64(1)
+        found = np.zeros(max(0, len(self.hashes) - words + 1), np.uint64)
+        for k in range(words):
+            found += self.hashes[k : k + len(found)] * places[k]
+        return mix(found)
+
+
+def hashed_words(texts: Iterable[str | None]) -> Iterator[Words]:
+    """The words of all texts in order, those of about a megabyte at a time.
+
+    Words are runs of characters other than space, tab and line breaks, with A-Z lower-cased.
     """
     for batch in _chunks(texts):
         data = np.frombuffer(b"\n".join(batch) + b"\n", np.uint8)
@@ -60,14 +79,20 @@ def shingle_sets(texts: Iterable[str | None], words: int = WORDS) -> Iterator[np
         first = np.where(starts > 0, sums[starts - 1], np.uint64(0))
         word = mix((sums[ends - 1] - first) * down[starts] + (ends - starts).astype(np.uint64))
         offsets = np.concatenate([[0], np.cumsum([len(x) + 1 for x in batch])])
-        bounds = np.searchsorted(starts, offsets)
-        # The hash of a window: its words' hashes, each times a multiplier of its place.
-        places = mix(np.arange(1, words + 1, dtype=np.uint64)) | np.uint64(1)
-        windows = np.zeros(max(0, len(word) - words + 1), np.uint64)
-        for k in range(words):
-            windows += word[k : k + len(windows)] * places[k]
-        windows = mix(windows)
-        for a, b in zip(bounds[:-1], bounds[1:], strict=True):
+        lines = np.searchsorted(np.flatnonzero(data == 10), starts)
+        yield Words(starts, ends, word, lines, offsets, np.searchsorted(starts, offsets))
+
+
+def shingle_sets(texts: Iterable[str | None], words: int = WORDS) -> Iterator[np.ndarray]:
+    """For each text, the sorted distinct 64-bit hashes of its shingles of ``words`` words.
+
+    A text with fewer words has its whole sequence as one shingle; a text without words,
+    or null, has none.
+    """
+    places = mix(np.arange(1, words + 1, dtype=np.uint64)) | np.uint64(1)
+    for found in hashed_words(texts):
+        word, windows = found.hashes, found.windows(words)
+        for a, b in zip(found.texts[:-1], found.texts[1:], strict=True):
             if b - a >= words:
                 yield np.unique(windows[a : b - words + 1])
             elif b > a:
@@ -91,11 +116,14 @@ def min_hashes(shingles: np.ndarray, by: np.ndarray) -> np.ndarray:
 
 
 def band_keys(hashes: np.ndarray, width: int, tag: int) -> np.ndarray:
-    """One 64-bit key for each run of ``width`` hashes; ``tag`` and the place tell bands apart."""
-    bands = hashes.reshape(-1, width).astype(np.uint64)
-    keys = mix(np.arange(len(bands), dtype=np.uint64) + np.uint64(tag << 32))
+    """One 64-bit key for each run of ``width`` hashes; ``tag`` and the place tell bands apart.
+
+    ``hashes`` are those of one set, or a row for each of several.
+    """
+    bands = hashes.reshape(*hashes.shape[:-1], -1, width).astype(np.uint64)
+    keys = mix(np.arange(bands.shape[-2], dtype=np.uint64) + np.uint64(tag << 32))
     for k in range(width):
-        keys = mix(keys ^ bands[:, k])
+        keys = mix(keys ^ bands[..., k])
     return keys.view(np.int64)
 
 

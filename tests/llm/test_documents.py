@@ -10,7 +10,7 @@ import pytest
 
 from starhouse.llm.exact_dedup import exact_duplicates
 from starhouse.llm.near_dedup import near_duplicates
-from starhouse.llm.paragraph_dedup import repeated_paragraphs, tuned_bands
+from starhouse.llm.paragraph_dedup import BAND_WIDTH, removals, repeated_paragraphs, tuned_bands, without_repeated_paragraphs
 from starhouse.llm.repeated_passages import repeated_passages, without_repeated_passages
 from starhouse.llm.sharding import assign, balance, read_map, sized, store_map
 from starhouse.llm.shingles import shingle_sets
@@ -141,19 +141,41 @@ def test_repeated_passages(docs, empty):
     assert repeated_passages(empty).count() == 0
 
 
-def test_repeated_paragraphs(docs, empty):
-    got = {(r.doc_id, r.paragraph): r.kept for r in repeated_paragraphs(docs).collect()}
-    assert got[(1, 0)] and not got[(15, 1)] and not got[(3, 0)] and (15, 0) not in got
-    assert (1 - 0.75**4) ** tuned_bands(75) <= 0.001
-    assert repeated_paragraphs(empty).count() == 0
+def test_repeated_paragraphs(spark, empty):
+    docs = spark.createDataFrame([(i, t, k) for k, (i, t) in enumerate(ROWS)], "doc_id long, text string, start int")
+    cut = without_repeated_paragraphs(docs)
+    left = {r.start: r.text for r in cut.collect()}
+    assert cut.schema == docs.schema and len(left) == len(ROWS)
+    # The first copy, rows like it and rows without an id stay whole; so does text that occurs once.
+    assert all(left[k] == ROWS[k][1] for k in (0, 4, 5, 6, 7, 8, 9, 12, 13, 14, 15, 18))
+    assert left[1].split() == [] and len(left[2].split()) < 20
+    assert left[17].startswith(ROWS[17][1].split("\n")[0]) and len(left[17].split()) < 30 + 20
+    assert (1 - 0.75**BAND_WIDTH) ** tuned_bands(75) <= 0.001
+    assert repeated_paragraphs(empty).count() == 0 and without_repeated_paragraphs(empty).count() == 0
 
 
-def test_short_paragraphs_are_found_again(spark):
-    # Made-up lines of four, five and nine words.
-    nine, five = "all rights to this short line are held here", "five words are quite enough"
-    docs = spark.createDataFrame([(k, f"{nine}\n{_prose(30)}\n{five}\nonly four words here") for k in range(3)], "doc_id long, text string")
-    got = {(r.doc_id, r.paragraph, r.n_words): r.kept for r in repeated_paragraphs(docs).collect()}
-    assert got == {(k, line, n): k == 0 for k in range(3) for line, n in ((0, 9), (2, 5))}
+def test_passages_inside_paragraphs_go_but_short_phrases_stay(spark):
+    # Made-up lines; the passage stands in the middle of other words, the phrase alone.
+    passage, phrase = _prose(90), "all rights to this short line are held here"
+    rows = [(k, f"{phrase}\n{_prose(40)} {passage} {_prose(40)}") for k in range(4)] + [(9, _prose(300))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.id: r for r in removals(repeated_paragraphs(docs)).collect()}
+    assert sorted(found) == [0, 1, 2, 3] and not found[0].spans and found[0].n_repeated > len(passage) / 2
+    assert {r.n_short for r in found.values()} == {len(phrase)}
+    left = {r.doc_id: r.text for r in without_repeated_paragraphs(docs).collect()}
+    assert left[0] == rows[0][1] and left[9] == rows[4][1]
+    for k in (1, 2, 3):
+        before, after = rows[k][1].split(passage)
+        assert left[k].startswith(before) and left[k].endswith(after) and len(left[k]) < len(rows[k][1]) - len(passage) / 2
+
+
+def test_changed_paragraphs_are_found_again(spark):
+    # Made-up lines of 14 words, too short to be cut; one has another last word, the other another middle.
+    line = _prose(14)
+    words = line.split()
+    rows = [(1, line), (2, " ".join([*words[:-1], "other"])), (3, " ".join([*words[:7], "other", *words[8:]]))]
+    got = {r.id: r.kept for r in repeated_paragraphs(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {1: True, 2: False}
 
 
 def test_shards(spark, docs, tmp_path):
