@@ -27,13 +27,12 @@ from starhouse.llm.similar_sets import SIMILAR_PERCENT, components_in_buckets
 from starhouse.llm.storage import saved, table
 
 #: A cut needs the smallest hash among this many word pairs on either side.
-REACH = 7
+REACH = 9
 #: Shorter runs of repeated paragraphs stay. In words.
 LEAST_REMOVED = 24
-BAND_WIDTH = 2
-MISSED = 0.001
-_SET = ["set_a", "set_b"]
-_PLACE = ["id", "version", "paragraph"]
+#: Paragraphs have few shingles and unrelated ones hardly share any, so bands of one value are enough.
+BAND_WIDTH = 1
+MISSED = 0.004
 
 
 def tuned_bands(percent: int, width: int = BAND_WIDTH, missed: float = MISSED) -> int:
@@ -48,34 +47,37 @@ def repeated_paragraphs(
 
     Returns ``id, version, paragraph, start, size, n_words, kept``: the document's id and
     the ``xxhash64`` of its text, the paragraph's number in it, its first byte, its bytes and
-    words, and whether it comes first of its cluster by id and place. Null and empty texts
-    and rows with a null id have no paragraphs. Rows that repeat an id and a text count once.
+    words, and whether it comes first of its cluster in the order that documents are read in.
+    Null and empty texts and rows with a null id have no paragraphs. Rows that repeat an id
+    and a text give one row for each paragraph, kept if that of any of them is.
+
+    Sets of shingles are told apart by 64 bits. Among a trillion different paragraphs, about
+    one in forty million shares its number with another and counts as repeated.
     """
     texts = docs.where(F.col(id_col).isNotNull()).select(
         F.col(id_col).cast("long").alias("id"), F.xxhash64(text_col).alias("version"), F.col(text_col).alias("text")
     )
-    sketches = saved(texts.where("text <> ''").mapInArrow(_sketches(tuned_bands(percent)), _SKETCHES), "paragraph-sketches")
-    place = F.struct(*_PLACE)
-    sets = sketches.groupBy(*_SET).agg(F.min(place).alias("first"), F.max(place).alias("last"))
-    nodes = saved(sets.withColumn("node", F.monotonically_increasing_id()), "paragraph-nodes")
-    keys = sketches.join(nodes, _SET).where(place == F.col("first")).select("node", F.explode("bands").alias("key"))
+    sketches = texts.where("text <> ''").mapInArrow(_sketches(tuned_bands(percent)), _SKETCHES)
+    sketches = saved(sketches.withColumn("place", F.monotonically_increasing_id()), "paragraph-sketches")
+    nodes = saved(sketches.groupBy("node").agg(F.min("place").alias("first"), F.max("place").alias("last")), "paragraph-nodes")
 
     def fetch(wanted: DataFrame) -> DataFrame:
-        places = nodes.join(wanted, "node").select("node", "first.*")
-        spans = sketches.join(places, _PLACE).select("node", "id", "version", "start", "size")
+        places = nodes.join(wanted, "node").select("node", F.col("first").alias("place"))
+        spans = sketches.select("place", "id", "version", "start", "size").join(places, "place").drop("place")
         cut = F.expr("cast(substring(cast(text as binary), start + 1, size) as string)")
+        # Rows that repeat an id and a text would give a node twice.
         return texts.join(spans, ["id", "version"]).select("node", cut.alias("text")).dropDuplicates(["node"])
 
-    linked = components_in_buckets(keys, fetch, percent)
-    named = nodes.join(linked, "node", "left").withColumn("cluster", F.coalesce("component", "node"))
-    named = saved(named.select(*_SET, "cluster", "first", "last"), "paragraph-clusters")
-    several = named.groupBy("cluster").agg(F.min("first").alias("kept"), F.max("last").alias("end")).where("kept < end")
-    repeated = saved(named.join(several, "cluster").select(*_SET, "kept"), "paragraph-repeated")
+    linked = components_in_buckets(sketches.select("node", F.explode("bands").alias("key")), fetch, percent)
+    clusters = nodes.join(linked, "node", "left").where("component is not null or first < last")
+    clusters = saved(clusters.withColumn("cluster", F.coalesce("component", "node")), "paragraph-clusters")
+    firsts = clusters.groupBy("cluster").agg(F.min("first").alias("kept_place"))
+    repeated = saved(clusters.join(firsts, "cluster").select("node", "kept_place"), "paragraph-repeated")
     return (
         sketches.drop("bands")
-        .join(repeated, _SET)
-        .select(*_PLACE, "start", "size", "n_words", (place == F.col("kept")).alias("kept"))
-        .dropDuplicates(_PLACE)
+        .join(repeated, "node")
+        .groupBy("id", "version", "paragraph")
+        .agg(*(F.max(x).alias(x) for x in ("start", "size", "n_words")), F.max(F.col("place") == F.col("kept_place")).alias("kept"))
     )
 
 
@@ -126,7 +128,7 @@ def _without(text: str, spans) -> str:
     return b"".join([*kept, data[at:]]).decode()
 
 
-_SKETCHES = "id long, version long, paragraph int, start int, size int, n_words int, set_a long, set_b long, bands array<long>"
+_SKETCHES = "id long, version long, paragraph int, start int, size int, n_words int, node long, bands array<long>"
 
 
 def _sketches(bands: int):
@@ -141,11 +143,15 @@ def _sketches(bands: int):
                     text = np.searchsorted(words.texts, first, "right") - 1
                     start = words.starts[first] - words.offsets[text]
                     number = np.arange(len(first)) - np.searchsorted(text, text)
-                    ids, keys = _compared(words, first, last, by)
-                    lists = pa.ListArray.from_arrays(pa.array(np.arange(len(first) + 1, dtype=np.int32) * bands), pa.array(keys.reshape(-1)))
+                    nodes, keys = _compared(words, first, last, by)
+                    # Copies need no keys of their own. So a text that many documents repeat fills no bucket.
+                    new = np.zeros(len(nodes), np.int32)
+                    new[np.unique(nodes, return_index=True)[1]] = 1
+                    bounds = np.append(0, np.cumsum(new, dtype=np.int32) * np.int32(bands))
+                    lists = pa.ListArray.from_arrays(pa.array(bounds), pa.array(keys[new == 1].reshape(-1)))
                     own = batch.select([0, 1]).take(pa.array(row + text))
                     numbers = [number, start, words.ends[last] - words.starts[first], last - first + 1]
-                    columns = [*own.columns, *(pa.array(x.astype(np.int32)) for x in numbers), *map(pa.array, ids), lists]
+                    columns = [*own.columns, *(pa.array(x.astype(np.int32)) for x in numbers), pa.array(nodes), lists]
                     yield pa.RecordBatch.from_arrays(columns, schema=_schema)
                 row += len(words.texts) - 1
 
@@ -155,7 +161,7 @@ def _sketches(bands: int):
 _schema = pa.schema(
     [("id", pa.int64()), ("version", pa.int64())]
     + [(name, pa.int32()) for name in ("paragraph", "start", "size", "n_words")]
-    + [("set_a", pa.int64()), ("set_b", pa.int64()), ("bands", pa.list_(pa.int64()))]
+    + [("node", pa.int64()), ("bands", pa.list_(pa.int64()))]
 )
 
 
@@ -176,8 +182,8 @@ def _paragraphs(words: shingles.Words) -> tuple[np.ndarray, np.ndarray]:
     return first[whole], last[whole]
 
 
-def _compared(words: shingles.Words, first: np.ndarray, last: np.ndarray, by: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
-    """Two 64-bit sums that name each paragraph's set of shingles, and its band keys."""
+def _compared(words: shingles.Words, first: np.ndarray, last: np.ndarray, by: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A number for each paragraph's set of shingles, and its band keys."""
     counts = last - first + 2 - shingles.WORDS
     ends = np.cumsum(counts)
     owner = np.repeat(np.arange(len(first)), counts)
@@ -186,10 +192,10 @@ def _compared(words: shingles.Words, first: np.ndarray, last: np.ndarray, by: np
     found = found[order]  # still by owner
     new = np.append(True, (found[1:] != found[:-1]) | (owner[1:] != owner[:-1]))
     starts = ends - counts
-    ids = [np.add.reduceat(np.where(new, shingles.mix(found + np.uint64(k)), np.uint64(0)), starts).view(np.int64) for k in (1, 2)]
+    nodes = np.add.reduceat(np.where(new, shingles.mix(found), np.uint64(0)), starts).view(np.int64)
     low = (found >> np.uint64(32)).astype(np.uint32)
     hashes = np.stack([np.minimum.reduceat(low * x, starts) for x in by], axis=1)
-    return ids, shingles.band_keys(hashes, BAND_WIDTH, tag=0)
+    return nodes, shingles.band_keys(hashes, BAND_WIDTH, tag=0)
 
 
 def find_repeated_paragraphs(spark: SparkSession, location: str) -> DataFrame:

@@ -150,7 +150,7 @@ def test_repeated_paragraphs(spark, empty):
     assert all(left[k] == ROWS[k][1] for k in (0, 4, 5, 6, 7, 8, 9, 12, 13, 14, 15, 18))
     assert left[1].split() == [] and len(left[2].split()) < 20
     assert left[17].startswith(ROWS[17][1].split("\n")[0]) and len(left[17].split()) < 30 + 20
-    assert (1 - 0.75**BAND_WIDTH) ** tuned_bands(75) <= 0.001
+    assert (1 - 0.75**BAND_WIDTH) ** tuned_bands(75) <= 0.004
     assert repeated_paragraphs(empty).count() == 0 and without_repeated_paragraphs(empty).count() == 0
 
 
