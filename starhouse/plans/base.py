@@ -17,11 +17,26 @@ from starhouse.functions.amounts import net_amount
 from starhouse.sources.catalog import Source
 
 
+#: Order lines that one task takes. What a task holds in memory grows with them.
+LINES_PER_TASK = 500_000
+
+
+def lines_by_order(src: Source) -> DataFrame:
+    """The order lines as delivered, partitioned by order_id.
+
+    More lines make more partitions, not larger ones, whatever number of shuffle
+    partitions the session has. Few lines are left to Spark, which merges small partitions.
+    """
+    tasks = -(-src.row_count("order_lines") // LINES_PER_TASK)
+    if tasks <= src.spark.sparkContext.defaultParallelism:
+        return src["order_lines"].repartition("order_id")
+    return src["order_lines"].repartition(tasks, "order_id")
+
+
 def distinct_lines(src: Source) -> DataFrame:
     """Each order line once, with its net amount; partitioned by order_id."""
     return (
-        src["order_lines"]
-        .repartition("order_id")
+        lines_by_order(src)
         .dropDuplicates(["order_id", "item_id"])
         .withColumn("net_amount", net_amount())
     )
