@@ -21,16 +21,20 @@ from starhouse.sources.catalog import Source
 LINES_PER_TASK = 500_000
 
 
+def line_tasks(src: Source) -> int:
+    """Partitions for a shuffle of all order lines; 0 if they are few and best left to Spark."""
+    tasks = -(-src.row_count("order_lines") // LINES_PER_TASK)
+    return tasks if tasks > src.spark.sparkContext.defaultParallelism else 0
+
+
 def lines_by_order(src: Source) -> DataFrame:
     """The order lines as delivered, partitioned by order_id.
 
     More lines make more partitions, not larger ones, whatever number of shuffle
-    partitions the session has. Few lines are left to Spark, which merges small partitions.
+    partitions the session has.
     """
-    tasks = -(-src.row_count("order_lines") // LINES_PER_TASK)
-    if tasks <= src.spark.sparkContext.defaultParallelism:
-        return src["order_lines"].repartition("order_id")
-    return src["order_lines"].repartition(tasks, "order_id")
+    tasks = line_tasks(src)
+    return src["order_lines"].repartition(*([tasks] if tasks else []), "order_id")
 
 
 def distinct_lines(src: Source) -> DataFrame:

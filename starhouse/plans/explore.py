@@ -1,18 +1,20 @@
 """Drill-down and cross-tab reports over a semantic model, for any levels and measures.
 
 Subtotals of distinct counts and ratios cannot be added up from the rows below them. So
-the fact is first reduced to one row per combination of levels and counted ids, with sums
-of all else. Every level of the report is then counted anew from this smaller table.
+rows of one id are sorted by the levels, and one row is marked for each group that the id
+occurs in. The marks can be added up like sums, so no row is repeated for each subtotal.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from itertools import combinations
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starhouse.functions.amounts import TOTAL
 from starhouse.operators.calendars import build_calendar
-from starhouse.plans.base import distinct_lines, product_names
+from starhouse.plans.base import distinct_lines, line_tasks, product_names
 from starhouse.plans.model import Measure, Relationship, SemanticModel
 from starhouse.sources.catalog import Source
 
@@ -44,7 +46,17 @@ def sales_model(src: Source) -> SemanticModel:
         Measure("avg_order_value", "sales", lambda: F.try_divide(F.sum("net_amount").cast("double"), F.count_distinct("order_id")),
                 additive=False, ratio=("net_revenue", "orders")),
     )
-    return SemanticModel(tables, relationships, {m.name: m for m in measures})
+    return SemanticModel(tables, relationships, {m.name: m for m in measures}, line_tasks(src))
+
+
+def _marked(rows: DataFrame, column: str, levels: list[str], groups: list[list[str]]) -> DataFrame:
+    """Add ``_column_0``... for ``groups`` of levels: 1 on one row of each value in each group, else 0."""
+    marks = {}
+    for k, group in enumerate(groups):
+        order = Window.partitionBy(column).orderBy(*group, *(c for c in levels if c not in group))
+        here = F.struct(F.lit(True), *group)
+        marks[f"_{column}_{k}"] = (F.col(column).isNotNull() & ~here.eqNullSafe(F.lag(here).over(order))).cast("bigint")
+    return rows.withColumns(marks)
 
 
 def _regrouped(model: SemanticModel, levels: list[str], measures: list[str], use: tuple[str, ...], grouping: str) -> DataFrame:
@@ -74,13 +86,28 @@ def _regrouped(model: SemanticModel, levels: list[str], measures: list[str], use
     summed = [m for m in parts if m not in counted]
     if odd := [m for m in summed if not model.measures[m].additive]:
         raise ValueError(f"subtotals of {odd} cannot be taken")
-    ids = sorted(set(counted.values()))
+    # In the model's order: ids of single sales come before those that very many rows may share.
+    ids = list(dict.fromkeys(m.distinct for m in model.measures.values() if m.distinct in counted.values()))
+    sizes = range(len(levels) + 1)
+    groups = [levels[:n] for n in sizes] if grouping == "rollup" else [list(g) for n in sizes for g in combinations(levels, n)]
+    if ids and model.fact_tasks:
+        df = df.repartition(model.fact_tasks, ids[0])
     # At least one aggregate, so that the groups are combined before they are shuffled.
     reduced = df.groupBy(*levels, *ids).agg(F.count(F.lit(1)).alias("_rows"), *(model.measures[m].aggregate().alias(m) for m in summed))
     types = {m: reduced.schema[m].dataType for m in summed}
+    for k, column in enumerate(ids, 1):
+        marked = _marked(reduced, column, levels, groups)
+        sums = [c for c in marked.columns if c not in levels and c not in ids]
+        reduced = marked.groupBy(*levels, *ids[k:]).agg(*(F.sum(c).alias(c) for c in sums))
+
+    def count(column: str):
+        """The marks for the group that a row of the report stands for."""
+        shown = F.array(*(F.grouping(c) == 0 for c in levels))
+        return F.coalesce(*(F.when(shown == F.array(*(F.lit(c in g) for c in levels)), F.sum(f"_{column}_{k}")) for k, g in enumerate(groups)))
+
     out = getattr(reduced, grouping)(*levels).agg(
         *(F.sum(m).cast(types[m]).alias(m) for m in summed),
-        *(F.count_distinct(c).alias(m) for m, c in counted.items()),
+        *(count(c).alias(m) for m, c in counted.items()),
         *(F.grouping(c).cast("boolean").alias(c.replace("level", "total")) for c in levels),
     )
     for m in measures:

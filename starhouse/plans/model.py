@@ -71,6 +71,8 @@ class SemanticModel:
     tables: dict[str, DataFrame]
     relationships: tuple[Relationship, ...]
     measures: dict[str, Measure] = field(default_factory=dict)
+    #: Partitions for a shuffle of whole facts; 0 leaves the number to Spark.
+    fact_tasks: int = 0
 
     def path(self, fact: str, dimension: str, use: tuple[str, ...] = ()) -> Relationship:
         """The relationship a query takes from ``fact`` to ``dimension``."""

@@ -80,3 +80,8 @@ def test_shares_of_a_customer_of_two_stores(spark):
     rows = spark.createDataFrame([("n", 1, 7), ("n", 2, 7), ("n", 2, 7), ("n", 2, 8), ("s", 3, 7), ("s", 4, None)], "state string, store int, customer int")
     got = sorted(map(tuple, distinct_by_level(rows, ["state", "store"], "customer", ["all", "own"]).collect()))
     assert got == [("n", 1, 2, 1), ("n", 2, 2, 2), ("s", 3, 1, 1)]
+
+
+def test_only_combined_rows_are_repeated_for_subtotals(model, capsys):
+    drilldown(model, ["product.category_name", "product.brand_name"], ["customers", "orders", "net_revenue"]).explain()
+    assert capsys.readouterr().out.count("Expand ") == 1
