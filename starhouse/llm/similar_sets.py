@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from starhouse.llm import shingles
 from starhouse.llm.storage import saved
-from starhouse.operators.graph import connected_components
+from starhouse.operators.graph import components_of_pairs
 
 #: Two sets are similar when 100 times their intersection is at least this many times their union.
 SIMILAR_PERCENT = 75
@@ -53,7 +53,7 @@ def components_in_buckets(
         "similar-pairs",
     )
     links = saved(_similar(tested, sets, percent), "similar-links")
-    found = _components(links)
+    found = components_of_pairs(links)
     for turn in range(_TURNS + 1):
         mixed = _mixed(members, found)
         if mixed.isEmpty():
@@ -70,7 +70,7 @@ def components_in_buckets(
         more = saved(_similar(pairs, sets, percent), "similar-links")
         if not more.isEmpty():
             links = links.unionByName(more)
-            found = _components(links)
+            found = components_of_pairs(links)
         tested = tested.unionByName(pairs)
     return found
 
@@ -130,11 +130,6 @@ def _members(keys: DataFrame) -> DataFrame:
     return saved(keys.join(saved(buckets, "similar-buckets"), "key"), "similar-members")
 
 
-def _components(links: DataFrame) -> DataFrame:
-    edge = F.struct("a", "b").alias("key")
-    return connected_components(links.select(F.explode(F.array("a", "b")).alias("node"), edge))
-
-
 def _mixed(members: DataFrame, found: DataFrame) -> DataFrame:
     """``key, node, component, main`` of buckets whose members are in several components.
 

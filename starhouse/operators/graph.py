@@ -1,21 +1,22 @@
-"""Connected components of records linked through shared match keys.
-
-Records and keys form a bipartite graph: a record links to each of its
-non-null keys. Labels start as the record id; each round a key takes the
-smallest label of its records and a record the smallest label of its keys,
-until no label changes; each round also lets a record take the label of its
-label, so distances along long chains halve. Only keys shared by two or more
-records take part, and each round is grouped minimums and equi-joins, so no
-group is ever collected and no pairs inside a group are formed. Each round's labels are
-checkpointed to the shared folder, so the plan does not grow with the rounds.
+"""Connected components of records linked in pairs or through shared match keys.
+
+A key links each of its records to the smallest one, so no pairs inside a group are
+formed. Labels start as the smallest record around; each round a record takes the
+smallest label of itself and the records it is linked with, and then the label of its
+label, so distances along long chains halve. Rounds end when no label changes. Each is
+one grouped minimum and equi-joins, so no group is ever collected.
+
+Each round's labels are written to the shared folder, so the plan does not grow with the
+rounds. They are read back as a table whose size Spark knows: few tasks read a small one
+and joins with it need no shuffle. Labels of earlier rounds are removed.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starhouse.sources.workspace import shared_root
+from starhouse.sources.workspace import run_folder
 
 
 def connected_components(memberships: DataFrame) -> DataFrame:
@@ -25,26 +26,57 @@ def connected_components(memberships: DataFrame) -> DataFrame:
     (any value; null keys link nothing). Returns ``node, component`` for nodes
     in a component of two or more, where ``component`` is the smallest node.
     """
-    shared_root(memberships.sparkSession)
-    links = memberships.where(F.col("key").isNotNull()).select("node", "key").distinct()
-    shared = links.groupBy("key").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("key")
-    links = links.join(shared, "key", "left_semi").checkpoint(eager=True)
-    labels = links.select("node").distinct().withColumn("label", F.col("node")).checkpoint(eager=True)
+    spark = memberships.sparkSession
+    links = memberships.where(F.col("key").isNotNull()).select("node", "key")
+    # A record without an id shares its key all the same: the others are then linked, if only with themselves.
+    unknown = F.bool_or(F.col("node").isNull()).alias("unknown")
+    firsts = links.groupBy("key").agg(F.min("node").alias("a"), F.max("node").alias("last"), unknown)
+    firsts = firsts.where("a < last or unknown").drop("last")
+    pairs = links.join(firsts, "key").where("node <> a or (unknown and node = a)").select("a", F.col("node").alias("b")).distinct()
+    folder = run_folder(spark, "component-links")
+    found = components_of_pairs(_written(pairs, folder))
+    _remove(spark, folder)
+    return found
+
+
+def components_of_pairs(pairs: DataFrame) -> DataFrame:
+    """Components of records linked in pairs.
+
+    ``pairs`` has columns ``a, b`` (comparable record ids) and is read once a round.
+    Returns ``node, component`` as ``connected_components`` does.
+    """
+    spark = pairs.sparkSession
+    ends = F.array(*(F.struct(F.col(x).alias("node"), F.col(y).alias("other")) for x, y in ("ab", "ba")))
+    links = pairs.select(F.inline(ends))
+    folder = run_folder(spark, "component-labels")
+    nearest = links.groupBy("node").agg(F.min("other").alias("label"))
+    labels = _written(nearest.select("node", F.least("node", "label").alias("label")), folder)
     while True:
-        key_labels = links.join(labels, "node").groupBy("key").agg(F.min("label").alias("key_label"))
-        proposed = links.join(key_labels, "key").groupBy("node").agg(F.min("key_label").alias("new_label"))
-        stepped = labels.join(proposed, "node", "left").select(
-            "node", F.least("label", F.coalesce("new_label", "label")).alias("label")
+        around = links.join(labels.withColumnRenamed("node", "other"), "other").select("node", "label")
+        own = labels.select("node", "label", F.col("label").alias("old"))
+        stepped = (
+            own.unionByName(around, allowMissingColumns=True)
+            .groupBy("node")
+            .agg(F.min("label").alias("label"), F.max("old").alias("old"))
         )
         # Shortcut: a label is itself a node, so take that node's label too.
         # Distances along long chains then halve each round.
-        a, b = stepped.alias("a"), stepped.alias("b")
-        jumped = a.join(b, F.col("a.label") == F.col("b.node"), "left").select(
-            F.col("a.node").alias("node"),
-            F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label"))).alias("new"),
-        )
-        updated = labels.join(jumped, "node").select("node", "label", "new").checkpoint(eager=True)
-        changed = updated.where(F.col("new") < F.col("label")).limit(1).count()
-        labels = updated.select("node", F.col("new").alias("label"))
-        if changed == 0:
+        further = labels.select(F.col("node").alias("label"), F.col("label").alias("next"))
+        jumped = stepped.join(further, "label").select("node", "old", F.least("label", "next").alias("label"))
+        before, folder = folder, run_folder(spark, "component-labels")
+        updated = _written(jumped, folder)
+        _remove(spark, before)
+        labels = updated.select("node", "label")
+        if updated.where("label < old").isEmpty():
             return labels.withColumnRenamed("label", "component")
+
+
+def _written(df: DataFrame, folder: str) -> DataFrame:
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+def _remove(spark: SparkSession, folder: str) -> None:
+    """Delete a table that this run wrote and no later step reads."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)

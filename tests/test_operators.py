@@ -1,6 +1,7 @@
 """Generic operators against brute-force versions on small rows built here, odd rows included."""
 
 import datetime as dt
+import os
 import random
 
 from pyspark.sql import Window
@@ -13,6 +14,7 @@ from starhouse.operators.hierarchy import ancestor_pairs
 from starhouse.operators.ranking import global_rank, top_n
 from starhouse.operators.scalars import attach_scalars
 from starhouse.operators.snapshot import content_summary, multiset_difference
+from starhouse.sources.workspace import shared_root
 
 
 def _values(spark, n=500, seed=7):
@@ -79,6 +81,19 @@ def test_connected_components_match_union_find(spark):
     assert got == _brute_components(edges, sorted({n for n, _ in rows}))
 
 
+def test_components_leave_only_their_last_labels_on_disk(spark):
+    chain = spark.range(64).selectExpr("id node", "explode(array(id, id + 1)) key")
+    root = shared_root(spark)
+
+    def files():
+        return {os.path.join(folder, f) for folder, _, found in os.walk(root) for f in found if f.endswith(".parquet") or f.startswith("part-")}
+
+    before = files()
+    got = connected_components(chain)
+    assert {(r.node, r.component) for r in got.collect()} == {(i, 0) for i in range(64)}
+    assert files() - before == {f.removeprefix("file://") for f in got.inputFiles()}
+
+
 def test_ancestor_pairs_stop_at_cycles_and_unknown_parents(spark):
     # A made-up tree: 1 is the head; 5 reports to a missing id; 6 and 7 manage each other.
     members = spark.createDataFrame(
