@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from starhouse.functions.amounts import TOTAL
 from starhouse.operators.changes import latest_change, replace_by_key
-from starhouse.plans.loading import QUARANTINE_COLUMNS, apply_changes, current_shoppers, load_with_quarantine, replaced_orders
+from starhouse.plans.loading import (
+    QUARANTINE_COLUMNS, apply_changes, beside_each_task, current_shoppers, load_with_quarantine, replaced_orders,
+)
 from starhouse.plans.warehouse import load_star_schema, sales_fact, star_schema
 from starhouse.sources.catalog import Source
 from starhouse.sources.store import batches_done, commit, has_table, read_published, write, write_together
@@ -67,9 +69,10 @@ def update_star_schema(src: Source, root: str) -> bool:
         .unionByName(headers.join(came_or_went, "customer_id", "left_semi").select("order_id"))
         .distinct()
     )
+    ids = beside_each_task(orders)
     changed = now.with_tables(
-        order_headers=headers.join(orders, "order_id", "left_semi"),
-        order_lines=src["order_lines"].join(orders, "order_id", "left_semi"),
+        order_headers=materialize(headers.join(ids, "order_id", "left_semi")),
+        order_lines=materialize(src["order_lines"].join(ids, "order_id", "left_semi")),
     )
     facts, tables = star_schema(changed), star_schema(now)
     writes = [replaced_orders(spark, root, name, orders, facts[name][0]) for name in ("fact_sales", "fact_order")]

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starhouse.operators.snapshot import multiset_difference
-from starhouse.plans import updating
+from starhouse.plans import loading, updating
 from starhouse.plans.loading import refresh_orders
 from starhouse.plans.warehouse import load_star_schema, star_schema
 from starhouse.sources.catalog import Source
@@ -101,3 +101,13 @@ def test_readmissions_match_sql_and_survive_a_stop(spark, scale, tmp_path, monke
     assert fact.where("order_status is null or order_date_key = -1").count() == 0
     updating.readmit_batch(src, root, src["header_updates"], dt.date(2025, 1, 1).isoformat())
     assert read_published(spark, root, "readmissions").count() == report.count()
+
+
+def test_a_few_changed_orders_leave_the_large_table_where_it_is(spark, monkeypatch):
+    ids, large = spark.createDataFrame([(1,), (2,)], "order_id long"), spark.range(5).toDF("order_id")
+    monkeypatch.setattr(loading, "SENT_IDS", 2)
+    few = large.join(loading.beside_each_task(ids), "order_id", "left_anti")
+    monkeypatch.setattr(loading, "SENT_IDS", 1)
+    many = large.join(loading.beside_each_task(ids), "order_id", "left_anti")
+    assert [("strategy=broadcast" in df._jdf.queryExecution().optimizedPlan().toString()) for df in (few, many)] == [True, False]
+    assert sorted(few.collect()) == sorted(many.collect()) == [(0,), (3,), (4,)]
