@@ -8,7 +8,10 @@ one does nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import replace
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starhouse.functions.amounts import TOTAL
@@ -18,7 +21,9 @@ from starhouse.plans.loading import (
 )
 from starhouse.plans.warehouse import load_star_schema, sales_fact, star_schema
 from starhouse.sources.catalog import Source
-from starhouse.sources.store import batches_done, commit, has_table, read_published, write, write_together
+from starhouse.sources.store import (
+    batches_done, commit, has_table, partition_name, read_published, write, write_batches, write_together,
+)
 from starhouse.sources.workspace import materialize, run_folder
 
 # Current state of the source -----------------------------------------------------------
@@ -122,38 +127,72 @@ LEFT JOIN products p ON l.product_id = p.product_id
 
 # Lines that waited for their header ----------------------------------------------------
 
-def readmit_batch(src: Source, root: str, headers: DataFrame, batch: str) -> None:
-    """Move quarantined lines whose header is in ``headers`` to the sales fact, once per ``batch``.
+def readmit(src: Source, root: str, updates: DataFrame) -> None:
+    """Move quarantined lines to the sales fact with the first header they get, day by day.
 
-    Adds one row to the published table ``readmissions``. Fact, quarantine and that
-    row change in one commit, so each line is always in exactly one of the two tables, and a
-    run that is repeated, also after a stop, does nothing more.
+    ``updates`` holds headers with ``received_on``. Each day not loaded before is one batch: a
+    commit that changes fact and quarantine and adds a row to the published table
+    ``readmissions``, so each line is always in exactly one of the two tables, and a run that
+    is repeated, also after a stop, does nothing more. Lines meet the headers of all
+    these days at once and are filed by day, so a day's commit moves folders and no rows.
     """
-    spark = src.spark
-    if batch in batches_done(spark, root):
+    spark, done = src.spark, batches_done(src.spark, root)
+    found = (r.received_on for r in updates.select("received_on").distinct().collect())  # one row per day
+    days = sorted(day for day in found if day.isoformat() not in done)
+    if not days:
         return
-    arrived = headers.select("order_id", F.lit(True).alias("arrived"))
-    held = materialize(read_published(spark, root, "order_lines_quarantine").join(arrived, "order_id", "left"))
-
-    def total(found) -> list:
-        net = F.coalesce(F.sum(F.when(found, F.col("net_amount"))), F.lit(0)).cast(TOTAL)
-        return [F.count_if(found), net]
-
-    moved, waits = F.col("arrived").isNotNull(), F.col("arrived").isNull()
-    (lines, net), (waiting, waiting_net) = total(moved), total(waits)
-    report = materialize(held.agg(
-        F.lit(batch).cast("date").alias("received_on"), F.count_distinct(F.when(moved, F.col("order_id"))).alias("readmitted_orders"),
-        lines.alias("readmitted_lines"), net.alias("readmitted_net"), waiting.alias("waiting_lines"), waiting_net.alias("waiting_net"),
+    first = F.struct((-F.unix_date("received_on")).alias("day"), F.col("update_seq").alias("seq"))
+    columns = [c for c in src["order_headers"].columns if c != "order_id"]
+    headers = materialize(latest_change(
+        updates.where(F.col("received_on").isin(days)).withColumn("_first", first), "order_id", "_first", [*columns, "received_on"]
     ))
-    writes = [write(report, root, "readmissions", replaces=())]
-    if report.first().readmitted_lines:
-        lines = held.where(moved).select(*src["order_lines"].columns)
-        fact = sales_fact(src.with_tables(order_headers=headers, order_lines=lines), keep_orphans=False)
-        writes += [
-            write(fact, root, "fact_sales", ("order_year",), replaces=()),
-            write(held.where(waits).select(*QUARANTINE_COLUMNS), root, "order_lines_quarantine"),
-        ]
-    commit(spark, root, writes, batch)
+    arrivals = headers.select("order_id", "received_on")
+    held = materialize(read_published(spark, root, "order_lines_quarantine").join(arrivals, "order_id", "left"))
+    reports = write_batches(readmission_report(held, days).withColumn("batch", F.col("received_on").cast("string")), root, "readmissions")
+    lines = held.where(F.col("received_on").isNotNull()).select(*src["order_lines"].columns)
+    fact = sales_fact(src.with_tables(order_headers=headers, order_lines=lines), keep_orphans=False)
+    batch = arrivals.select("order_id", F.col("received_on").cast("string").alias("batch"))
+    moved = write_batches(fact.join(batch, "order_id"), root, "fact_sales", ("order_year",))
+    waiting = write(held.select(*QUARANTINE_COLUMNS, "received_on"), root, "order_lines_quarantine", ("received_on",))
+    waiting = replace(waiting, columns=held.select(*QUARANTINE_COLUMNS).schema.json())
+    for day in days:
+        name, leaves = day.isoformat(), partition_name(("received_on",), [day])
+        writes = [reports[name], *([moved[name]] if name in moved else [])]
+        if day == days[0]:
+            writes.append(replace(waiting, partitions=tuple(p for p in waiting.partitions if p != leaves)))
+        elif leaves in waiting.partitions:
+            writes.append(replace(waiting, partitions=(), replaces=(leaves,)))
+        commit(spark, root, writes, name)
+
+
+def readmission_report(held: DataFrame, days: list[date]) -> DataFrame:
+    """Per day, what of ``held`` leaves on it and what still waits after it; ``received_on`` is when a line leaves."""
+    z = F.lit(0).cast("bigint")
+    by_day = held.groupBy("received_on").agg(
+        F.count_distinct("order_id").alias("orders"), F.count(F.lit(1)).alias("lines"), F.sum("net_amount").cast(TOTAL).alias("net")
+    )
+    nothing = held.sparkSession.range(1).select(
+        F.lit(None).cast("date").alias("received_on"), z.alias("orders"), z.alias("lines"), F.lit(0).cast(TOTAL).alias("net")
+    )
+    on = F.col("received_on") == F.col("day")
+    later = F.col("received_on").isNull() | (F.col("received_on") > F.col("day"))
+
+    def total(column: str, when: Column) -> Column:
+        return F.coalesce(F.sum(F.when(when, F.col(column))), F.lit(0))
+
+    every = by_day.unionByName(nothing).withColumn("day", F.explode(F.array(*map(F.lit, days))))
+    return every.groupBy("day").agg(
+        total("orders", on).alias("readmitted_orders"), total("lines", on).alias("readmitted_lines"),
+        total("net", on).cast(TOTAL).alias("readmitted_net"),
+        total("lines", later).alias("waiting_lines"), total("net", later).cast(TOTAL).alias("waiting_net"),
+    ).withColumnRenamed("day", "received_on")
+
+
+def readmit_batch(src: Source, root: str, headers: DataFrame, batch: str) -> None:
+    """Readmit the lines of ``headers``, received together on the day ``batch`` (yyyy-MM-dd)."""
+    if "update_seq" not in headers.columns:
+        headers = headers.withColumn("update_seq", F.lit(0))
+    readmit(src, root, headers.withColumn("received_on", F.lit(batch).cast("date")))
 
 
 def readmit_by_day(src: Source, root: str) -> None:
@@ -163,11 +202,7 @@ def readmit_by_day(src: Source, root: str) -> None:
     """
     if not has_table(src.spark, root, "order_lines_quarantine"):
         load_with_quarantine(src, root)
-    updates = materialize(src["header_updates"])
-    days = sorted(r.received_on for r in updates.select("received_on").distinct().collect())
-    for day in days:
-        headers = latest_headers(updates.where(F.col("received_on") == day), src["order_headers"].columns)
-        readmit_batch(src, root, headers, day.isoformat())
+    readmit(src, root, src["header_updates"])
 
 
 def readmit_quarantined_lines(spark: SparkSession, location: str) -> DataFrame:

@@ -91,6 +91,35 @@ def write(
     return Written(table, folder, tuple(partition_by), tuple(partitions), replaces, df.schema.json())
 
 
+def write_batches(df: DataFrame, root: str, table: str, partition_by: tuple[str, ...] = ()) -> dict[str, Written]:
+    """Write the rows of several batches at once, each to be committed on its own as an append.
+
+    The column ``batch`` names the batch of a row, in letters, digits and dashes, and is not
+    stored. Returns the write of each batch that has rows.
+    """
+    spark, home, run = df.sparkSession, _home(root, table), new_run_id()
+    stored = df.drop("batch")
+    rows = df.withColumn(_VERSION, F.concat(F.lit(f"{run}-"), "batch")).drop("batch")
+    parts = (_VERSION, *partition_by)
+    # Versions lie side by side in the table's folder; this one adds its own and touches no other.
+    rows.hint("rebalance", *parts).write.mode("append").partitionBy(*parts).parquet(home)
+    pattern = f"{home}/{_VERSION}={run}-*"
+    try:
+        files = spark.read.schema(stored.schema).option("basePath", home).parquet(pattern).inputFiles()
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return {}
+        raise
+    found: dict[str, set[str]] = {}
+    for file in files:
+        version, _, inside = unquote(file).split(f"/{_VERSION}={run}-", 1)[1].partition("/")
+        found.setdefault(version, set()).add(inside.rpartition("/")[0])
+    return {
+        name: Written(table, f"{_VERSION}={run}-{name}", tuple(partition_by), tuple(sorted(inside)), (), stored.schema.json())
+        for name, inside in found.items()
+    }
+
+
 def commit(spark: SparkSession, root: str, writes: list[Written], batch: str | None = None) -> int:
     """Make writes visible together; returns the commit's number."""
     number = 1 + last_commit(spark, root)

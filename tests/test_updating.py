@@ -103,6 +103,27 @@ def test_readmissions_match_sql_and_survive_a_stop(spark, scale, tmp_path, monke
     assert read_published(spark, root, "readmissions").count() == report.count()
 
 
+def test_each_day_moves_folders_and_leaves_waiting_lines_in_place(spark, tmp_path):
+    src, root = Source(spark, data_dir("odd")), str(tmp_path)
+    # Made-up orders: 1 has its header, 2 gets it on the first day, 3 on the second and again on the third, 4 never.
+    header = src["order_headers"].limit(1).drop("order_id")
+    lines = spark.createDataFrame([(o, i, 1, 1, 10, None) for o in (1, 2, 3, 4) for i in (1, 2)], "order_id long, item_id int, product_id long, quantity int, list_price int, discount int")
+    lines = lines.select(*[F.col(f.name).cast(f.dataType) for f in src["order_lines"].schema])
+    feed = spark.createDataFrame([(1, "2025-01-01", 2), (2, "2025-01-02", 3), (3, "2025-01-03", 3)], "update_seq long, day string, order_id long")
+    feed = feed.select("update_seq", F.col("day").cast("date").alias("received_on"), "order_id")
+    src = src.with_tables(
+        order_headers=spark.range(1, 2).toDF("order_id").crossJoin(header).select(*src["order_headers"].columns).cache(),
+        order_lines=lines, header_updates=feed.crossJoin(header).select(*src["header_updates"].columns).cache(),
+    )
+    updating.readmit_by_day(src, root)
+    rows = sorted((r.received_on.day, *map(int, tuple(r)[1:])) for r in read_published(spark, root, "readmissions").collect())
+    assert rows == [(1, 1, 2, 20, 4, 40), (2, 1, 2, 20, 2, 20), (3, 0, 0, 0, 2, 20)]
+    held = [published_tables(spark, root, at)["order_lines_quarantine"] for at in (2, 3, 4)]
+    assert [sorted({r.order_id for r in t.read(spark).collect()}) for t in held] == [[3, 4], [4], [4]]
+    assert set(held[0].folders) > set(held[1].folders) == set(held[2].folders)
+    assert [read_published(spark, root, "fact_sales", at).count() for at in (1, 2, 3, 4)] == [2, 4, 6, 6]
+
+
 def test_a_few_changed_orders_leave_the_large_table_where_it_is(spark, monkeypatch):
     ids, large = spark.createDataFrame([(1,), (2,)], "order_id long"), spark.range(5).toDF("order_id")
     monkeypatch.setattr(loading, "SENT_IDS", 2)
